@@ -1,0 +1,13 @@
+"""Reference SQL of the plans that SQL can state, by query name."""
+
+from murmur.plans import judgements, records
+
+ORACLE_SQL = {
+    "dedupe_replayed_records": records.DISTINCT_RECORDS_SQL,
+    "feed_offset_ranges": records.OFFSET_RANGES_SQL,
+    "late_record_report": records.LATE_RECORDS_SQL,
+    "stamp_time": records.EVENT_TIME_SQL,
+    "latest_annotations": judgements.LATEST_JUDGEMENTS_SQL,
+    "annotation_consensus": judgements.CONSENSUS_SQL,
+    "annotator_agreement": judgements.AGREEMENT_SQL,
+}

@@ -60,3 +60,32 @@ def first_half_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.first_half_ranges(records(spark, tables_dir))
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of these plans return; the tests compare the plans with them.
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM feed_records"
+
+OFFSET_RANGES_SQL = """
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS records, sum(n) AS "rows",
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       min(ts) AS min_ts, max(ts) AS max_ts, sum(nv) AS null_values
+FROM (SELECT topic, partition, "offset", count(*) AS n, min("timestamp") AS ts,
+             max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS nv
+      FROM feed_records GROUP BY topic, partition, "offset")
+GROUP BY topic, partition
+"""
+
+LATE_RECORDS_SQL = """
+SELECT topic, partition, "offset", "timestamp", ahead_max,
+       epoch_us(ahead_max) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT topic, partition, "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_max
+      FROM (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM feed_records))
+WHERE epoch_us(ahead_max) - epoch_us("timestamp") > 300000000
+"""
+
+EVENT_TIME_SQL = 'SELECT topic, partition, "offset", "timestamp" AS "Time" FROM feed_records'
