@@ -19,6 +19,8 @@ import json
 from collections.abc import Iterable, Mapping
 
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Target number of entries searched per lookup.
 ENTRIES_PER_BUCKET = 32
@@ -43,19 +45,36 @@ def _spark_xxhash64(key: str) -> int:
     return h - (1 << 64) if h >= (1 << 63) else h
 
 
-def sql_lookup(var: str, table: Mapping[str, object], value_type: str) -> str:
-    """SQL for the value of ``var`` in ``table`` cast to ``value_type``; null when absent."""
-    if not table:
-        return f"CAST(NULL AS {value_type})"
+def _bucketed_json(table: Mapping[str, object]) -> tuple[str, int]:
     n_buckets = max(1, len(table) // ENTRIES_PER_BUCKET)
     buckets: list[dict[str, str | None]] = [{} for _ in range(n_buckets)]
     for k, v in table.items():
         buckets[_spark_xxhash64(k) % n_buckets][k] = None if v is None else str(v)
-    literal = f"from_json({sql_string(json.dumps(buckets))}, 'array<map<string,string>>')"
+    return f"from_json({sql_string(json.dumps(buckets))}, 'array<map<string,string>>')", n_buckets
+
+
+def sql_lookup(var: str, table: Mapping[str, object], value_type: str) -> str:
+    """SQL for the value of ``var`` in ``table`` cast to ``value_type``; null when absent."""
+    if not table:
+        return f"CAST(NULL AS {value_type})"
+    literal, n_buckets = _bucketed_json(table)
     found = f"element_at({literal}, CAST(pmod(xxhash64({var}), {n_buckets}) AS INT) + 1)[{var}]"
     return f"(CASE WHEN {sql_in(var, table)} THEN CAST({found} AS {value_type}) END)"
 
 
+def lookup(key: Column, table: Mapping[str, object], value_type: str) -> Column:
+    """Value of a key column (or lambda variable) in ``table``; null when absent.
+
+    Unguarded: meant for keys already known to be present, such as lexicon
+    words, so it skips the ``IN`` probe.  The table literal is one SQL text.
+    """
+    if not table:
+        return F.lit(None).cast(value_type)
+    literal, n_buckets = _bucketed_json(table)
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+    return F.get(F.expr(literal), bucket)[key].cast(value_type)
+
+
 def column_ref(name: str) -> str:
     """A backquoted column reference for SQL text."""
     return "`" + name.replace("`", "``") + "`"

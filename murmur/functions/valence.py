@@ -22,13 +22,14 @@ label threshold at zero is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions.lookup import column_ref, sql_in, sql_lookup
+from murmur.functions.lookup import column_ref, lookup, sql_in
 from murmur.sources.words import WordTables
 
 @dataclass(frozen=True)
@@ -73,65 +74,81 @@ DEFAULT_CONSTANTS = ScoringConstants()
 PLAIN, BOOSTER, DAMPENER, NEGATOR = 0, 1, 2, 3
 
 
-def token_info_sql(tokens_sql: str, words: WordTables, c: ScoringConstants = DEFAULT_CONSTANTS) -> str:
-    """SQL for the per-token info array: struct(lex, kind, v, scored) per token.
+def token_kinds_sql(tokens_sql: str, words: WordTables) -> str:
+    """SQL for the per-token array of struct(lemma, lex, kind).
 
-    ``lex`` says the token is a lexicon word, ``kind`` its modifier kind, ``v``
-    its starting valence in units (0 unless ``scored``: a lexicon word that is
-    not a booster or dampener).  The inner ``transform`` does each set lookup
-    once per token; the outer one reads its fields.
+    ``lex`` says the token is a lexicon word and ``kind`` is its modifier kind;
+    each set lookup runs once per token.
     """
     kind = "CASE"
     for code, members in ((BOOSTER, words.boosters), (DAMPENER, words.dampeners), (NEGATOR, words.negators)):
         if members:
             kind += f" WHEN {sql_in('t', members)} THEN {code}"
     kind = f"{kind} ELSE {PLAIN} END" if kind != "CASE" else str(PLAIN)
-    kinds = f"transform({tokens_sql}, t -> named_struct('lemma', t, 'lex', {sql_in('t', words.lexicon)}, 'kind', {kind}))"
-    scored = f"(x.lex AND x.kind NOT IN ({BOOSTER}, {DAMPENER}))"
-    start = f"CASE WHEN {scored} THEN {sql_lookup('x.lemma', words.lexicon, 'decimal(6,3)')} ELSE 0 END"
-    return (
-        f"transform({kinds}, x -> named_struct('lex', x.lex, 'kind', x.kind, "
-        f"'v', CAST({start} * {c.unit} AS BIGINT), 'scored', {scored}))"
-    )
+    return f"transform({tokens_sql}, t -> named_struct('lemma', t, 'lex', {sql_in('t', words.lexicon)}, 'kind', {kind}))"
+
 
+def token_kinds(tokens_col: str, words: WordTables) -> Column:
+    """Per-token struct(lemma, lex, kind) of an array column of lemmas (or tokens, with a token vocabulary)."""
+    return F.expr(token_kinds_sql(column_ref(tokens_col), words))
 
-def token_info(tokens_col: str, words: WordTables, c: ScoringConstants = DEFAULT_CONSTANTS) -> Column:
-    """The per-token info array of an array column of lemmas (or of tokens, with a token vocabulary)."""
-    return F.expr(token_info_sql(column_ref(tokens_col), words, c))
 
+def scores_from_kinds(
+    kinds: Column,
+    words: WordTables | None,
+    c: ScoringConstants = DEFAULT_CONSTANTS,
+    valence_of: Callable[[Column], Column] | None = None,
+) -> Column:
+    """struct(neg, neu, pos, compound) from an array of :func:`token_kinds` structs.
 
-def scores_from_info(info: Column, c: ScoringConstants = DEFAULT_CONSTANTS) -> Column:
-    """struct(neg, neu, pos, compound) from an array of :func:`token_info` structs.
+    One left-to-right ``aggregate`` does all the work.  Its accumulator
+    carries the lexicon flag and kind of the three previous tokens and the
+    running sums (in integer units).  Only a scored token (a lexicon word that
+    is not a booster or dampener) looks up its valence and runs the inner
+    ``aggregate`` over the distances 1..3; every other token just shifts the
+    window and counts as a zero.  The finishing function turns the sums into
+    shares and the compound score.  The input array is referenced once, so
+    the expression grows linearly and Catalyst never duplicates the lookups.
 
-    One left-to-right ``aggregate`` does all the work: its accumulator carries
-    the three previous tokens and the running sums, an inner ``aggregate``
-    over the distances 1..3 adjusts the current valence, and the finishing
-    functions turn the sums into shares and the compound score.  The info
-    array is referenced once, so the expression grows linearly and Catalyst
-    never duplicates the per-token lookups.
+    ``valence_of`` gives a scored token's valence in units from its struct; by
+    default it is looked up by ``lemma`` in ``words.lexicon``.
     """
+    if valence_of is None:
+        lexicon = words.lexicon
+
+        def valence_of(x: Column) -> Column:
+            return (lookup(x["lemma"], lexicon, "decimal(6,3)") * F.lit(c.unit)).cast("bigint")
+
     neg_num = int(c.negation.scaleb(_places(c.negation)))
     neg_den = 10 ** _places(c.negation)
     deltas = [int(c.boost * f * c.unit) for f in c.distance_factors]
     n = len(deltas)
     one = F.lit(c.unit).cast("bigint")
     zero = F.lit(0).cast("bigint")
-    none = F.lit(None).cast("struct<lex:boolean,kind:int,v:bigint,scored:boolean>")
+    none = F.lit(None).cast("struct<lex:boolean,kind:int>")
     start = F.struct(
         *[none.alias(f"p{d}") for d in range(1, n + 1)],
         zero.alias("total"), zero.alias("pos_mass"), zero.alias("neg_mass"), zero.alias("zeros"),
     )
     steps = F.array(*[F.lit(d) for d in range(1, n + 1)])
-    delta_of = F.array(*[F.lit(x).cast("bigint") for x in deltas])
 
     def merge(acc: Column, x: Column) -> Column:
-        before = F.array(*[acc[f"p{d}"] for d in range(1, n + 1)])
+        def previous(d: Column) -> Column:
+            out = acc[f"p{n}"]
+            for k in range(n - 1, 0, -1):
+                out = F.when(d == k, acc[f"p{k}"]).otherwise(out)
+            return out
+
+        def delta(d: Column) -> Column:
+            out = F.lit(deltas[-1]).cast("bigint")
+            for k in range(n - 1, 0, -1):
+                out = F.when(d == k, F.lit(deltas[k - 1]).cast("bigint")).otherwise(out)
+            return out
 
         def step(v: Column, d: Column) -> Column:
-            prev = F.element_at(before, d)
-            applies = x["scored"] & prev.isNotNull() & ~prev["lex"]
-            delta = F.element_at(delta_of, d)
-            toward = F.when(v >= 0, delta).otherwise(-delta)
+            prev = previous(d)
+            applies = prev.isNotNull() & ~prev["lex"]
+            toward = F.when(v >= 0, delta(d)).otherwise(-delta(d))
             return (
                 F.when(applies & (prev["kind"] == BOOSTER), v + toward)
                 .when(applies & (prev["kind"] == DAMPENER), v - toward)
@@ -142,7 +159,7 @@ def scores_from_info(info: Column, c: ScoringConstants = DEFAULT_CONSTANTS) -> C
 
         def finish(v: Column) -> Column:
             return F.struct(
-                x.alias("p1"),
+                F.struct(x["lex"].alias("lex"), x["kind"].alias("kind")).alias("p1"),
                 *[acc[f"p{d - 1}"].alias(f"p{d}") for d in range(2, n + 1)],
                 (acc["total"] + v).alias("total"),
                 F.when(v > 0, acc["pos_mass"] + v + one).otherwise(acc["pos_mass"]).alias("pos_mass"),
@@ -150,7 +167,18 @@ def scores_from_info(info: Column, c: ScoringConstants = DEFAULT_CONSTANTS) -> C
                 F.when(v == 0, acc["zeros"] + one).otherwise(acc["zeros"]).alias("zeros"),
             )
 
-        return F.aggregate(steps, x["v"], step, finish)
+        def finish_zero() -> Column:
+            return F.struct(
+                F.struct(x["lex"].alias("lex"), x["kind"].alias("kind")).alias("p1"),
+                *[acc[f"p{d - 1}"].alias(f"p{d}") for d in range(2, n + 1)],
+                acc["total"].alias("total"),
+                acc["pos_mass"].alias("pos_mass"),
+                acc["neg_mass"].alias("neg_mass"),
+                (acc["zeros"] + one).alias("zeros"),
+            )
+
+        scored = x["lex"] & ~x["kind"].isin(BOOSTER, DAMPENER)
+        return F.when(scored, F.aggregate(steps, valence_of(x), step, finish)).otherwise(finish_zero())
 
     def scores(sums: Column) -> Column:
         mass = (sums["pos_mass"] + sums["neg_mass"] + sums["zeros"]).cast("decimal(20,0)")
@@ -168,12 +196,12 @@ def scores_from_info(info: Column, c: ScoringConstants = DEFAULT_CONSTANTS) -> C
             (compound + F.lit(0.0)).alias("compound"),
         )
 
-    return F.aggregate(info, start, merge, scores)
+    return F.aggregate(kinds, start, merge, scores)
 
 
 def valence_scores(tokens_col: str, words: WordTables, c: ScoringConstants = DEFAULT_CONSTANTS) -> Column:
     """struct(neg, neu, pos, compound) of an array column of lemmas (or tokens, with a token vocabulary)."""
-    return scores_from_info(token_info(tokens_col, words, c), c)
+    return scores_from_kinds(token_kinds(tokens_col, words), words, c)
 
 
 def polarity_label(compound: Column) -> Column:

@@ -191,18 +191,17 @@ def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_ex
     item = F.struct(
         F.col("pos"),
         F.struct(
+            F.col("lemma"),
             F.coalesce("lex", F.lit(False)).alias("lex"),
             F.coalesce("kind", F.lit(V.PLAIN)).alias("kind"),
-            F.when(F.col("lex") & ~F.col("kind").isin(V.BOOSTER, V.DAMPENER), F.col("valence"))
-            .otherwise(F.lit(0)).__mul__(F.lit(V.DEFAULT_CONSTANTS.unit)).cast("bigint").alias("v"),
-            (F.coalesce("lex", F.lit(False)) & ~F.coalesce("kind", F.lit(0)).isin(V.BOOSTER, V.DAMPENER))
-            .alias("scored"),
+            (F.col("valence") * F.lit(V.DEFAULT_CONSTANTS.unit)).cast("bigint").alias("v"),
         ).alias("info"),
     )
     grouped = joined.groupBy(*row_id).agg(
         F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), item))).alias("_items"))
     per_row = grouped.select(*row_id, F.transform("_items", lambda x: x["info"]).alias("_info"))
-    scored = per_row.select(*row_id, V.scores_from_info(F.col("_info"))["compound"].alias("_c"))
+    scores = V.scores_from_kinds(F.col("_info"), None, valence_of=lambda x: x["v"])
+    scored = per_row.select(*row_id, scores["compound"].alias("_c"))
     out = df.join(scored, row_id, "left")
     return out.withColumn(
         "PolarityScore", F.when(F.col(text_col).isNotNull(), V.polarity_label(F.col("_c")))).drop("_c")

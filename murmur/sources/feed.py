@@ -103,9 +103,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     CPU-bound, so such input is spread before them.  Inputs that already have
     enough splits (any large table) are left alone, with no shuffle.
     """
-    if df.isStreaming:
-        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        # The partition count of a micro-batch is not known up front; a stream
+        # source with few splits (a single exported file) is spread each batch.
+        # On Kafka, prefer the source's ``minPartitions`` option, which splits
+        # topic partitions without a shuffle.
+        return df.repartition(want) if min_partitions else df
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df

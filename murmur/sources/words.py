@@ -2,9 +2,11 @@
 
 They are small reference tables of fixed size (a few thousand rows), so the
 scorer inlines them into its expressions as hash-set literals.  Each is read
-with only the columns needed, counted first, and refused above a row bound:
+with only the columns needed, and refused above a row bound:
 a table that large must be scored with the join form instead
-(:func:`murmur.operators.scoring.score_with_joins`).
+(:func:`murmur.operators.scoring.score_with_joins`).  The bound is checked
+with a ``limit``, so an oversized table is refused after reading at most one
+row more than the bound.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ class WordTableTooLarge(ValueError):
 
 
 def _bounded_collect(df: DataFrame, name: str, limit: int) -> list:
-    n = df.count()
-    if n > limit:
-        raise WordTableTooLarge(f"{name} has {n} rows, more than {limit} can be inlined")
-    return df.collect()
+    """Collect a small table, refusing it (without reading it all) when it has more than ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise WordTableTooLarge(f"{name} has more than {limit} rows, too many to inline")
+    return rows
 
 
 @dataclass(frozen=True)
