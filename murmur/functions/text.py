@@ -26,8 +26,12 @@ NON_ASCII = r"[^\x00-\x7F]"
 MENTION = r"@\w+ *"
 LINK = r"https?://\S+"
 NOT_LOWER_LETTER = "[^a-z]"
-SHORT_WORD = r"\b\w{1,2}\b"
+# A word is a maximal run of ASCII word characters; explicit look-arounds keep
+# non-ASCII letters out of word boundaries on every Java version.
+SHORT_WORD = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{1,2}(?![A-Za-z0-9_])"
 WHITESPACE_RUN = r"\s{2,}"
+# Leading and trailing control characters and spaces, as Java's String.trim removes.
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Words the cleaned text keeps: runs of three or more lower-case letters.
 CLEAN_WORD = "[a-z]{3,}"
 
@@ -101,8 +105,8 @@ def drop_short_words(c: Column | str) -> Column:
 
 
 def squeeze_spaces(c: Column | str) -> Column:
-    """Collapse whitespace runs to one space and trim control characters and spaces."""
-    return F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
+    """Collapse whitespace runs to one space, then trim control characters and spaces at both ends."""
+    return F.regexp_replace(F.regexp_replace(_col(c), WHITESPACE_RUN, " "), EDGE_CONTROL, "")
 
 
 def clean_words(c: Column | str) -> Column:
@@ -143,17 +147,24 @@ def join_tokens(tokens: Column | str) -> Column:
     return F.array_join(_col(tokens), " ")
 
 
+def _fused_pattern() -> str:
+    # A whole token (bounded by spaces or the ends) equal to a fused word; the
+    # match is its first three letters, after which a space is inserted.
+    alternatives = "|".join(f"{w[:3]}(?={w[3:]}(?![^ ]))" for w in FUSED_WORDS)
+    return f"(?<![^ ])({alternatives})"
+
+
+FUSED_WORD = _fused_pattern()
+
+
 def split_fused_words(cleaned: Column | str) -> Column:
-    """Tokens of cleaned text, with the fused informal words split after their third letter."""
+    """Tokens of cleaned text, with the fused informal words split after their third letter.
+
+    '' gives an empty list and null gives null.
+    """
     cleaned = _col(cleaned)
-    parts = F.split(cleaned, " ", -1)
-    nested = F.transform(
-        parts,
-        lambda t: F.when(t.isin(*FUSED_WORDS), F.array(F.substring(t, 1, 3), F.substring(t, 4, 2))).otherwise(
-            F.array(t)
-        ),
-    )
-    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.flatten(nested))
+    parts = F.split(F.regexp_replace(cleaned, FUSED_WORD, "$1 "), " ", -1)
+    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(parts)
 
 
 def mentions(text: Column | str) -> Column:

@@ -57,14 +57,15 @@ def token_vocabulary(spark: SparkSession, words: WordTables) -> WordTables:
     )
 
 
-_VOCABULARY_CACHE: dict[int, WordTables] = {}
+_VOCABULARY_CACHE: dict[int, tuple[WordTables, WordTables]] = {}
 
 
-def _token_words(df: DataFrame, words: WordTables) -> WordTables:
+def token_words(spark: SparkSession, words: WordTables) -> WordTables:
+    """:func:`token_vocabulary` of ``words``, built once per word tables object."""
     key = id(words)
-    if key not in _VOCABULARY_CACHE:
-        _VOCABULARY_CACHE[key] = token_vocabulary(df.sparkSession, words)
-    return _VOCABULARY_CACHE[key]
+    if key not in _VOCABULARY_CACHE or _VOCABULARY_CACHE[key][0] is not words:
+        _VOCABULARY_CACHE[key] = (words, token_vocabulary(spark, words))
+    return _VOCABULARY_CACHE[key][1]
 
 
 def with_scores(
@@ -82,7 +83,7 @@ def with_scores(
     """
     tokens = "_score_tokens"
     out = df.withColumn(tokens, T.split_fused_words(F.col(text_col)))
-    out = out.withColumn("scores", V.valence_scores(tokens, _token_words(df, words), constants)).drop(tokens)
+    out = out.withColumn("scores", V.valence_scores(tokens, token_words(df.sparkSession, words), constants)).drop(tokens)
     if keep_lemmas:
         out = add_lemmas(out, words, text_col)
     out = out.withColumn("Compound", F.col("scores.compound")).withColumn(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators.preprocess import preprocess
 from murmur.operators.records import RECORD_ID, dedupe_replayed_records
-from murmur.operators.scoring import score_sentiment, with_scores
+from murmur.operators.scoring import score_sentiment, token_words, with_scores
 from murmur.sources.feed import read_feed_table, spread
 from murmur.sources.words import WordTables
 
@@ -24,9 +24,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def words(spark: SparkSession, tables_dir: str) -> WordTables:
+    """The folder's word tables, loaded once per session; the token vocabulary is built with them."""
     key = (id(spark), tables_dir)
     if key not in _WORDS:
-        _WORDS[key] = WordTables.load(spark, tables_dir)
+        loaded = WordTables.load(spark, tables_dir)
+        token_words(spark, loaded)
+        _WORDS[key] = loaded
     return _WORDS[key]
 
 

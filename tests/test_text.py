@@ -115,3 +115,25 @@ def test_cleaning_laws(spark, values):
         assert r.c == "" or re.fullmatch(r"[a-z]{3,}( [a-z]{3,})*", r.c)
         assert r.cc == r.c
         assert r.s == r.c
+
+
+def test_squeeze_trims_control_characters_and_ascii_word_boundaries(spark):
+    df = spark.createDataFrame([("\tabc  def\n",), ("é1 ab abc a_b x",), ("  \x0b x \r\n",), ("a\tb",)], "t string")
+    rows = df.select(T.squeeze_spaces("t").alias("q"), T.drop_short_words("t").alias("d")).collect()
+    assert [r.q for r in rows] == ["abc def", "é1 ab abc a_b x", "x", "a\tb"]
+    # é is not a word character, so '1' is a one-character word.
+    assert rows[1].d == "é    abc a_b  "
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["gonna", "gotta", "wanna", "gimme", "lemme", "gonnaa", "xgonna", "good", "na"]),
+                         max_size=8), min_size=1, max_size=10))
+def test_split_fused_words_law(spark, token_lists):
+    texts = [" ".join(t) for t in token_lists]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for text, row in zip(texts, df.select(T.split_fused_words("t").alias("x")).collect()):
+        assert "".join(row.x) == text.replace(" ", "")
+        expected = []
+        for tok in text.split(" ") if text else []:
+            expected += [tok[:3], tok[3:]] if tok in T.FUSED_WORDS else [tok]
+        assert row.x == expected
