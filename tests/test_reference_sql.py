@@ -51,3 +51,48 @@ def test_plan_matches_reference_sql(spark, data_dir, folder, plan, sql):
     got_rows, want_rows = _normal(got), _normal(want)
     assert len(got_rows) == len(want_rows)
     assert got_rows == want_rows
+
+
+SCORING_TABLES = ["feed_records", "lexicon", "modifiers", "nouns", "noun_exceptions", "stop_words"]
+
+
+def _duck(tables):
+    con = duckdb.connect()
+    for t in SCORING_TABLES + ["annotations"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    con.execute("SET TimeZone = 'UTC'")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_labels_and_compounds_match_reference_sql(spark, data_dir, folder):
+    from murmur.plans import reference_scoring as RS
+    from murmur.plans import sentiment
+
+    tables = os.path.join(data_dir, folder)
+    con = _duck(tables)
+    want = {(r[0], r[1], r[2]): r[3] for r in con.execute(RS.LABELS_SQL).fetchall()}
+    got = {(r.topic, r.partition, r.offset): r.PolarityScore for r in sentiment.polarity_label(spark, tables).collect()}
+    assert got == want
+    want_c = {(r[0], r[1], r[2]): r[3] for r in con.execute(RS.COMPOUND_SQL).fetchall()}
+    got_c = {(r.topic, r.partition, r.offset): r.Compound for r in sentiment.compound_score(spark, tables).collect()}
+    assert got_c.keys() == want_c.keys()
+    for k, v in want_c.items():
+        assert (v is None and got_c[k] is None) or abs(v - got_c[k]) <= 1e-4 + 1e-12, k
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_window_counts_match_reference_sql(spark, data_dir, folder):
+    from murmur.plans import reference_scoring as RS
+    from murmur.plans import sentiment
+
+    tables = os.path.join(data_dir, folder)
+    con = _duck(tables)
+    for plan, sql in [
+        (sentiment.sentiment_counts_end_to_end, RS.SENTIMENT_COUNTS_SQL),
+        (sentiment.label_counts, RS.HOURLY_COUNTS_SQL),
+        (sentiment.deduped_label_counts, RS.DEDUPED_COUNTS_SQL),
+    ]:
+        want = sorted((r[0], r[1]["start"], r[2]) for r in con.execute(sql).fetchall())
+        got = sorted((r.PolarityScore, r.window.start, r["count"]) for r in plan(spark, tables).collect())
+        assert got == want, plan.__name__
