@@ -1,30 +1,48 @@
 """Learned alternatives to the lexicon: a polarity classifier and word valences.
 
 Both learn from messages with a human consensus label.  The classifier is a
-Spark ML pipeline (hashed term frequencies, IDF weights, logistic
-regression): training is distributed, the fitted model is saved to a folder
-and can be loaded back as a scorer by the scoring job.
+Spark ML pipeline over features of the cleaned text only: hashed term
+frequencies with IDF weights, plus the lexicon scorer's neg, neu, pos and
+compound of the same text.  Training is distributed logistic regression; the
+fitted model is saved to a folder and can be loaded back as a scorer by the
+scoring job, which derives the same features before applying it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.lookup import sql_in
+from murmur.operators.scoring import with_scores
+from murmur.sources.words import WordTables
+
 TEXT = "CleanedTweets"
+LEXICON_FEATURES = ("_lex_neg", "_lex_neu", "_lex_pos", "_lex_compound")
+
+
+def with_lexicon_features(df: DataFrame, words: WordTables) -> DataFrame:
+    """Append the lexicon scorer's neg, neu, pos and compound of the cleaned text."""
+    scored = with_scores(df, words, keep_scores=True)
+    out = scored.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"scores.{name[5:]}"), F.lit(0.0)).alias(name) for name in LEXICON_FEATURES],
+    )
+    return out
 
 
-def polarity_pipeline(num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """Words of the cleaned text -> hashed counts -> IDF -> logistic regression."""
+def polarity_pipeline(num_features: int = 1 << 14, reg_param: float = 0.05, max_iter: int = 30) -> Pipeline:
+    """Cleaned words -> hashed counts -> IDF, with the lexicon scores -> logistic regression."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern=" ", gaps=True, minTokenLength=1),
             HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
+            IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1),
+            VectorAssembler(inputCols=["_tfidf", *LEXICON_FEATURES], outputCol="_features"),
             LogisticRegression(
                 featuresCol="_features", labelCol="_y", regParam=reg_param, maxIter=max_iter, elasticNetParam=0.0
             ),
@@ -43,9 +61,13 @@ def training_rows(consensus: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def fit_polarity_model(train: DataFrame, model_path: str | None = None, **params) -> PipelineModel:
+def fit_polarity_model(
+    train: DataFrame, words: WordTables, model_path: str | None = None, **params
+) -> PipelineModel:
     """Fit the pipeline; when ``model_path`` is given, save the model there for scoring jobs."""
-    model = polarity_pipeline(**params).fit(train.where(F.col(TEXT).isNotNull()))
+    rows = with_lexicon_features(train.where(F.col(TEXT).isNotNull()), words).cache()
+    model = polarity_pipeline(**params).fit(rows)
+    rows.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -55,7 +77,7 @@ def load_polarity_model(model_path: str) -> PipelineModel:
     return PipelineModel.load(model_path)
 
 
-def predict_polarity(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict_polarity(model: PipelineModel, df: DataFrame, words: WordTables) -> DataFrame:
     """Append ``probability`` of Positive and ``prediction`` ('Positive' when it is at least 0.5).
 
     Rows with null text get null outputs.  The model is applied per row, in
@@ -63,7 +85,7 @@ def predict_polarity(model: PipelineModel, df: DataFrame) -> DataFrame:
     """
     has_text = df.where(F.col(TEXT).isNotNull())
     no_text = df.where(F.col(TEXT).isNull())
-    scored = model.transform(has_text)
+    scored = model.transform(with_lexicon_features(has_text, words))
     p = vector_to_array("probability")[1]
     out = scored.withColumn("probability", p).withColumn(
         "prediction", F.when(F.col("probability") >= 0.5, "Positive").otherwise("Negative")
@@ -97,7 +119,7 @@ def learn_word_valences(
         polarity.alias("y"),
         F.explode(F.array_distinct(F.filter(F.split(TEXT, " "), lambda w: w != ""))).alias("word"),
     )
-    unknown = per_msg.where(~F.col("word").isin(words))
+    unknown = per_msg.where(F.expr("NOT " + sql_in("word", words)))
     stats = unknown.groupBy("word").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("y") == 1, 1)).alias("positive"),

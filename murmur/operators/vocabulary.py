@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.functions.lookup import column_ref, sql_in
+
 LABEL = "PolarityScore"
 
 
@@ -65,10 +67,10 @@ def vocabulary_lemmas(tokens: DataFrame, lemma_fn, tokens_col: str = "Tokens") -
 
 def lexicon_coverage(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
     """One row: messages, tokens, tokens matching the lexicon, messages with a match, empty messages."""
-    words = sorted(lexicon_words)
+    matched = F.expr(f"size(filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)}))")
     per_message = lemmatized.where(F.col(lemmas_col).isNotNull()).select(
         F.size(lemmas_col).alias("n"),
-        F.size(F.filter(lemmas_col, lambda t: t.isin(words))).alias("m"),
+        matched.alias("m"),
     )
     out = per_message.agg(
         F.count(F.lit(1)).alias("messages"),
