@@ -14,7 +14,7 @@ crosses the network, however skewed the labels or windows are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "PolarityScore"
@@ -130,11 +130,12 @@ def sampled_label_share(
     return out.where(F.col("sampled") > 0)
 
 
-def retweet_label_counts(scored: DataFrame, text_col: str = "Tweets") -> DataFrame:
-    """Per UTC day, retweet flag and label: number of records."""
-    out = scored.groupBy(
-        F.to_date(TIME).alias("day"),
-        F.coalesce(F.col(text_col).startswith("RT @"), F.lit(False)).alias("is_retweet"),
-        F.col(LABEL),
-    ).agg(F.count(LABEL).alias("count"))
+def is_retweet(text: Column) -> Column:
+    """True when the text starts with 'RT @' exactly (case-sensitive, no leading spaces)."""
+    return F.coalesce(text.startswith("RT @"), F.lit(False))
+
+
+def retweet_label_counts(rows: DataFrame) -> DataFrame:
+    """Per UTC day, retweet flag (column ``is_retweet``) and label: number of rows."""
+    out = rows.groupBy(F.to_date(TIME).alias("day"), "is_retweet", F.col(LABEL)).agg(F.count(LABEL).alias("count"))
     return out.where(F.col("count") > 0)

@@ -8,7 +8,7 @@ per-label window over already-aggregated counts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.lookup import column_ref, sql_in
@@ -65,13 +65,24 @@ def vocabulary_lemmas(tokens: DataFrame, lemma_fn, tokens_col: str = "Tokens") -
     return with_lemma.select("word", "lemma", (F.col("lemma") != F.col("word")).alias("changed"), "occurrences")
 
 
+def lexicon_lemmas(lemmas_col: str, lexicon_words) -> Column:
+    """The lemmas of an array column that are lexicon words, in order."""
+    return F.expr(f"filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)})")
+
+
+def lemma_match_counts(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
+    """Per row: ``n`` lemmas and ``m`` lemmas that are lexicon words (rows without lemmas dropped)."""
+    matched = F.expr(f"size(filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)}))")
+    return lemmatized.where(F.col(lemmas_col).isNotNull()).withColumn("n", F.size(lemmas_col)).withColumn("m", matched)
+
+
 def lexicon_coverage(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
     """One row: messages, tokens, tokens matching the lexicon, messages with a match, empty messages."""
-    matched = F.expr(f"size(filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)}))")
-    per_message = lemmatized.where(F.col(lemmas_col).isNotNull()).select(
-        F.size(lemmas_col).alias("n"),
-        matched.alias("m"),
-    )
+    return coverage_summary(lemma_match_counts(lemmatized, lexicon_words, lemmas_col))
+
+
+def coverage_summary(per_message: DataFrame) -> DataFrame:
+    """Totals of :func:`lemma_match_counts` rows."""
     out = per_message.agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),

@@ -46,6 +46,17 @@ def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_replayed_records(records(spark, tables_dir))
 
 
+def once_per_record(rows: DataFrame) -> DataFrame:
+    """Keep one row per record identity of rows derived per record.
+
+    Copies of a record are identical, so per-row results (labels, words,
+    flags) are computed before de-duplicating: the shuffle then carries only
+    the narrow results, not the message bodies, and filters that run first
+    shrink it further.
+    """
+    return rows.dropDuplicates(list(RECORD_ID))
+
+
 def preprocessed(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None, keep=RECORD_ID) -> DataFrame:
     recs = records(spark, tables_dir) if recs is None else recs
     return preprocess(recs, words(spark, tables_dir).stop_words, keep=list(keep))

@@ -13,7 +13,7 @@ from murmur.operators import scoring as S
 from murmur.operators import trends as TR
 from murmur.operators import vocabulary as VO
 from murmur.plans.common import (
-    distinct_records,
+    once_per_record,
     preprocessed,
     records,
     scored,
@@ -73,7 +73,8 @@ def sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduped_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute label counts with each topic record counted once."""
-    return TR.label_counts(scored(spark, tables_dir, distinct_records(spark, tables_dir), keep=[]), "5 minutes")
+    labels = once_per_record(scored(spark, tables_dir).select(*ID, "Time", "PolarityScore"))
+    return TR.label_counts(labels, "5 minutes")
 
 
 def positive_share_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,11 +104,12 @@ def sampled_label_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retweet_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: labels of retweets and of other messages, each record once."""
-    return TR.retweet_label_counts(scored(spark, tables_dir, distinct_records(spark, tables_dir), keep=[]))
+    rows = scored(spark, tables_dir).select(*ID, "Time", "PolarityScore", TR.is_retweet(F.col("Tweets")).alias("is_retweet"))
+    return TR.retweet_label_counts(once_per_record(rows))
 
 
 def _authors_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored(spark, tables_dir, distinct_records(spark, tables_dir), keep=["key"])
+    return once_per_record(scored(spark, tables_dir, keep=[*ID, "key"]).select(*ID, "key", "PolarityScore"))
 
 
 def author_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +129,16 @@ def top_negative_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mention_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mentioned handle: positive and negative distinct records mentioning it."""
-    return A.mention_label_counts(scored(spark, tables_dir, distinct_records(spark, tables_dir), keep=[]))
+    rows = scored(spark, tables_dir).select(
+        *ID, "PolarityScore", F.array_distinct(T.mentions(F.col("Tweets"))).alias("handles")
+    )
+    return A.handle_label_counts(once_per_record(rows.where(F.size("handles") > 0)))
 
 
 def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned word: occurrences and messages, over distinct records."""
-    return VO.token_frequencies(preprocessed(spark, tables_dir, distinct_records(spark, tables_dir), keep=[]))
+    rows = preprocessed(spark, tables_dir).select(*ID, "CleanedTweets").where(F.col("CleanedTweets") != "")
+    return VO.token_frequencies(once_per_record(rows))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
@@ -153,44 +159,49 @@ def vocabulary_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lemma occurrences and of messages the lexicon can score."""
-    recs = distinct_records(spark, tables_dir).where(F.col("value").isNotNull())
-    df = S.add_lemmas(preprocessed(spark, tables_dir, recs, keep=[]), words(spark, tables_dir))
-    return VO.lexicon_coverage(df, words(spark, tables_dir).lexicon)
+    recs = records(spark, tables_dir).where(F.col("value").isNotNull())
+    df = S.add_lemmas(preprocessed(spark, tables_dir, recs), words(spark, tables_dir))
+    counted = VO.lemma_match_counts(df, words(spark, tables_dir).lexicon)
+    return VO.coverage_summary(once_per_record(counted.select(*ID, "n", "m")))
 
 
 def top_lexicon_words_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: the twenty lexicon words occurring most often."""
-    df = scored_full(spark, tables_dir, distinct_records(spark, tables_dir), keep=[], keep_lemmas=True)
-    return VO.top_lexicon_words_by_label(df, table(spark, tables_dir, "lexicon"))
+    w = words(spark, tables_dir)
+    df = scored_full(spark, tables_dir, keep_lemmas=True)
+    matched = df.select(*ID, "PolarityScore", VO.lexicon_lemmas("Lemmas", w.lexicon).alias("Lemmas"))
+    rows = once_per_record(matched.where(F.size("Lemmas") > 0))
+    return VO.top_lexicon_words_by_label(rows, table(spark, tables_dir, "lexicon"))
 
 
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records whose text cleans to nothing, and the step where it vanished."""
-    recs = distinct_records(spark, tables_dir).where(F.col("value").isNotNull())
+    recs = records(spark, tables_dir).where(F.col("value").isNotNull())
     pre = preprocessed(spark, tables_dir, recs, keep=[*ID, "value"]).where(F.col("CleanedTweets") == "")
     stage = (
         F.when(F.length("value") == 0, "empty_value")
         .when(T.clean_text(F.col("Tweets")) == "", "cleaning")
         .otherwise("stop_words")
     )
-    return pre.select(*ID, stage.alias("stage"), "Tweets")
+    return once_per_record(pre.select(*ID, stage.alias("stage"), "Tweets"))
 
 
 def stop_word_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records whose label changes when stop words are kept."""
     w = words(spark, tables_dir)
-    recs = distinct_records(spark, tables_dir).where(F.col("value").isNotNull())
+    recs = records(spark, tables_dir).where(F.col("value").isNotNull())
     base = S.with_scores(preprocessed(spark, tables_dir, recs), w)
     kept = base.withColumn("_kept_text", T.clean_text(F.col("Tweets")))
     both = S.with_scores(kept.withColumnRenamed("Compound", "compound").withColumnRenamed(
         "PolarityScore", "_label"), w, text_col="_kept_text")
-    return both.where(F.col("_label") != F.col("PolarityScore")).select(
+    changed = both.where(F.col("_label") != F.col("PolarityScore")).select(
         *ID,
         F.col("_label").alias("PolarityScore"),
         F.col("PolarityScore").alias("label_kept"),
         "compound",
         F.col("Compound").alias("compound_kept"),
     )
+    return once_per_record(changed)
 
 
 def score_offset_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for window alignment, AQE for partition
-# coalescing and skew handling at run time.
+# coalescing and skew handling at run time, and runtime Bloom filters so the
+# large side of a join with a small filtered side is pruned before shuffling.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 
