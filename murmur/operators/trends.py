@@ -21,6 +21,15 @@ LABEL = "PolarityScore"
 TIME = "Time"
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def label_counts(
     scored: DataFrame,
     window: str = "5 minutes",
@@ -123,7 +132,7 @@ def sampled_label_share(
     the exact share except with negligible probability.
     """
     sample = sample_rows(scored, fraction, seed, list(id_cols))
-    out = sample.groupBy(F.to_date(TIME).alias("day")).agg(
+    out = sample.groupBy(utc_day(TIME).alias("day")).agg(
         F.count(LABEL).alias("sampled"),
         F.avg((F.col(LABEL) == "Positive").cast("double")).alias("share"),
     )
@@ -137,5 +146,5 @@ def is_retweet(text: Column) -> Column:
 
 def retweet_label_counts(rows: DataFrame) -> DataFrame:
     """Per UTC day, retweet flag (column ``is_retweet``) and label: number of rows."""
-    out = rows.groupBy(F.to_date(TIME).alias("day"), "is_retweet", F.col(LABEL)).agg(F.count(LABEL).alias("count"))
+    out = rows.groupBy(utc_day(TIME).alias("day"), "is_retweet", F.col(LABEL)).agg(F.count(LABEL).alias("count"))
     return out.where(F.col("count") > 0)

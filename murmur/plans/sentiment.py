@@ -127,6 +127,11 @@ def top_negative_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_negative_authors(author_label_counts(spark, tables_dir))
 
 
+def top_author_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: records, the most active author and its share, to watch one bot dominate the feed."""
+    return A.top_author_share(records(spark, tables_dir), "1 hour")
+
+
 def mention_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mentioned handle: positive and negative distinct records mentioning it."""
     rows = scored(spark, tables_dir).select(
@@ -137,7 +142,9 @@ def mention_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned word: occurrences and messages, over distinct records."""
-    rows = preprocessed(spark, tables_dir).select(*ID, "CleanedTweets").where(F.col("CleanedTweets") != "")
+    # No filter on the cleaned text here: Spark would push it below the
+    # cleaning and clean every message twice; empty texts add no words anyway.
+    rows = preprocessed(spark, tables_dir).select(*ID, "CleanedTweets")
     return VO.token_frequencies(once_per_record(rows))
 
 
@@ -170,8 +177,7 @@ def top_lexicon_words_by_label(spark: SparkSession, tables_dir: str) -> DataFram
     w = words(spark, tables_dir)
     df = scored_full(spark, tables_dir, keep_lemmas=True)
     matched = df.select(*ID, "PolarityScore", VO.lexicon_lemmas("Lemmas", w.lexicon).alias("Lemmas"))
-    rows = once_per_record(matched.where(F.size("Lemmas") > 0))
-    return VO.top_lexicon_words_by_label(rows, table(spark, tables_dir, "lexicon"))
+    return VO.top_lexicon_words_by_label(once_per_record(matched), table(spark, tables_dir, "lexicon"))
 
 
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,21 +193,28 @@ def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_word_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records whose label changes when stop words are kept."""
+    """Distinct records whose label changes when stop words are kept.
+
+    Both scorings are computed per row and reduced to one narrow row per
+    record before the comparison, so the filter applies to aggregated rows
+    and cannot be pushed below the scoring (which would score twice).
+    """
     w = words(spark, tables_dir)
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())
-    base = S.with_scores(preprocessed(spark, tables_dir, recs), w)
-    kept = base.withColumn("_kept_text", T.clean_text(F.col("Tweets")))
-    both = S.with_scores(kept.withColumnRenamed("Compound", "compound").withColumnRenamed(
-        "PolarityScore", "_label"), w, text_col="_kept_text")
-    changed = both.where(F.col("_label") != F.col("PolarityScore")).select(
-        *ID,
-        F.col("_label").alias("PolarityScore"),
-        F.col("PolarityScore").alias("label_kept"),
-        "compound",
-        F.col("Compound").alias("compound_kept"),
+    base = S.with_scores(preprocessed(spark, tables_dir, recs), w).select(
+        *ID, "Tweets", F.col("PolarityScore").alias("_label"), F.col("Compound").alias("compound")
+    )
+    kept = S.with_scores(base.withColumn("_kept_text", T.clean_text(F.col("Tweets"))), w, text_col="_kept_text")
+    both = once_per_record(
+        kept.select(
+            *ID,
+            F.col("_label").alias("PolarityScore"),
+            F.col("PolarityScore").alias("label_kept"),
+            "compound",
+            F.col("Compound").alias("compound_kept"),
+        )
     )
-    return once_per_record(changed)
+    return both.where(F.col("PolarityScore") != F.col("label_kept"))
 
 
 def score_offset_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,3 +83,12 @@ def test_offset_range_filter_and_complement(spark):
     assert a.count() + b.count() == df.count()
     assert a.join(b, ["partition", "offset"]).count() == 0
     assert a.where(F.col("partition") == 0).agg(F.max("offset")).first()[0] == 11
+
+
+def test_top_author_share(spark):
+    from murmur.operators.audience import top_author_share
+
+    rows = [_rec(0, i, b"x", key=k, minutes=m) for i, (k, m) in enumerate(
+        [(b"bot", 1), (b"bot", 2), (b"amy", 3), (None, 4), (b"zed", 70), (b"amy", 71)])]
+    got = sorted(tuple(r) for r in top_author_share(spark.createDataFrame(rows, FEED_SCHEMA)).collect())
+    assert [(r[1], r[2], r[3], r[4]) for r in got] == [(4, "bot", 2, 0.5), (2, "amy", 1, 0.5)]
