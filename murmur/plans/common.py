@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.preprocess import preprocess
-from murmur.operators.records import RECORD_ID, dedupe_replayed_records
+from murmur.operators.records import RECORD_ID
 from murmur.operators.scoring import score_sentiment, token_words, with_scores
 from murmur.sources.feed import read_feed_table, spread
 from murmur.sources.words import WordTables
@@ -42,10 +42,6 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_feed_table(spark, feed_path(tables_dir)))
 
 
-def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_replayed_records(records(spark, tables_dir))
-
-
 def once_per_record(rows: DataFrame) -> DataFrame:
     """Keep one row per record identity of rows derived per record.
 

@@ -56,12 +56,6 @@ def stamp_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.stamp_time(recs).select("topic", "partition", "offset", "Time")
 
 
-def first_half_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.first_half_ranges(records(spark, tables_dir))
-
-
-
-
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what some of these plans return; the tests compare the plans with them.
 
