@@ -96,15 +96,16 @@ def coverage_summary(per_message: DataFrame) -> DataFrame:
 def top_lexicon_words_by_label(scored: DataFrame, lexicon: DataFrame, n: int = 20, lemmas_col: str = "Lemmas") -> DataFrame:
     """Per label: the ``n`` lexicon words occurring most often in messages with that label.
 
-    The lexicon is a fixed-size word list; it is joined after the counts are
-    aggregated, to the (label, lemma) counts, which are far fewer than tokens.
+    The lexicon is joined after the counts are aggregated, to the (label,
+    lemma) counts, which are far fewer than tokens; Spark picks the join
+    strategy from the sizes it measures at run time.
     """
     occ = (
         scored.select(LABEL, F.explode(lemmas_col).alias("word"))
         .groupBy(LABEL, "word")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    matched = occ.join(F.broadcast(lexicon.select("word", "valence")), "word", "inner")
+    matched = occ.join(lexicon.select("word", "valence"), "word", "inner")
     w = Window.partitionBy(LABEL).orderBy(F.col("occurrences").desc(), F.col("word").asc())
     ranked = matched.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select(LABEL, "rank", "word", "occurrences", "valence")

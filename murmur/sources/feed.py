@@ -83,13 +83,27 @@ def _stream_path(path: str) -> str:
     return path
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a stored topic export, checked against the record schema."""
     return check_feed_schema(spark.read.parquet(path))
 
 
 def stream_feed_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored topic export read as a stream, with the declared record schema."""
+    """A stored topic export read as a stream, with the declared record schema.
+
+    Files already present must have exactly the record schema; the check reads
+    only their footers.
+    """
+    if _has_files(spark, path):
+        check_feed_schema(spark.read.parquet(path))
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -93,3 +93,14 @@ def test_merge_into_is_idempotent(spark):
     again = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect())
     assert first == again
     assert first == [(i, f"a{i}") for i in range(5)] + [(i, f"b{i}") for i in range(5, 15)]
+
+
+def test_stream_refuses_other_schemas(spark):
+    import pytest
+
+    from murmur.sources.feed import SchemaMismatch
+
+    path = tempfile.mkdtemp(prefix="murmur-schema-") + "/in"
+    spark.createDataFrame([("k", "v")], "key string, value string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        stream_feed_table(spark, path)
