@@ -174,3 +174,54 @@ GROUP BY ALL
 """)
 
 CLEANED_SQL = _with('SELECT "CleanedTweets", "Tweets", "Time" FROM scored')
+
+_UNIQUE = f""",
+labelled AS (SELECT *, {_label_expr()} AS label FROM scored),
+uniq AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY rid) AS rn
+                 FROM labelled)
+  WHERE rn = 1)
+"""
+
+def _with_unique(body: str) -> str:
+    return "WITH " + SCORED_RECORDS_CTE.strip() + _UNIQUE + body
+
+
+AUTHOR_COUNTS_SQL = _with_unique("""
+SELECT any_value(decode(key)) AS author,
+       count(*) FILTER (WHERE label = 'Positive') AS positive,
+       count(*) FILTER (WHERE label = 'Negative') AS negative,
+       count(*) FILTER (WHERE label IS NULL) AS unlabelled,
+       count(*) AS messages
+FROM uniq GROUP BY key
+""")
+
+TOP_NEGATIVE_AUTHORS_SQL = _with_unique("""
+SELECT (row_number() OVER (ORDER BY negative DESC, author))::INT AS rank, author, negative, messages
+FROM (SELECT decode(key) AS author,
+             count(*) FILTER (WHERE label = 'Negative') AS negative, count(*) AS messages
+      FROM uniq WHERE key IS NOT NULL GROUP BY key)
+WHERE negative > 0
+ORDER BY rank LIMIT 10
+""")
+
+MENTION_COUNTS_SQL = _with_unique("""
+SELECT handle, count(*) FILTER (WHERE label = 'Positive') AS positive,
+       count(*) FILTER (WHERE label = 'Negative') AS negative
+FROM (SELECT label, unnest(list_distinct(list_transform(regexp_extract_all("Tweets", '@(\\w+)', 1),
+                                                         lambda h: lower(h)))) AS handle
+      FROM uniq WHERE label IS NOT NULL)
+GROUP BY handle
+""")
+
+RETWEET_COUNTS_SQL = _with_unique("""
+SELECT CAST("Time" AS DATE) AS day, coalesce(starts_with("Tweets", 'RT @'), false) AS is_retweet,
+       label AS "PolarityScore", count(*) AS "count"
+FROM uniq WHERE label IS NOT NULL GROUP BY ALL
+""")
+
+TOKEN_FREQUENCIES_SQL = _with_unique("""
+SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS messages
+FROM (SELECT rid, unnest(string_split("CleanedTweets", ' ')) AS word FROM uniq WHERE "CleanedTweets" <> '')
+GROUP BY word
+""")

@@ -1,5 +1,6 @@
 """Plans compared with their reference SQL, run by DuckDB over the same tables."""
 
+import datetime
 import os
 
 import duckdb
@@ -27,6 +28,8 @@ def _normal(df: pd.DataFrame) -> list[tuple]:
             return None
         if isinstance(v, pd.Timestamp):
             return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+            return pd.Timestamp(v)
         if isinstance(v, float):
             return round(v, 9)
         if isinstance(v, (bytes, bytearray, memoryview)):
@@ -96,3 +99,25 @@ def test_window_counts_match_reference_sql(spark, data_dir, folder):
         want = sorted((r[0], r[1]["start"], r[2]) for r in con.execute(sql).fetchall())
         got = sorted((r.PolarityScore, r.window.start, r["count"]) for r in plan(spark, tables).collect())
         assert got == want, plan.__name__
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_record_summaries_match_reference_sql(spark, data_dir, folder):
+    from murmur.plans import reference_scoring as RS
+    from murmur.plans import sentiment
+
+    tables = os.path.join(data_dir, folder)
+    con = _duck(tables)
+    for plan, sql in [
+        (sentiment.author_label_counts, RS.AUTHOR_COUNTS_SQL),
+        (sentiment.top_negative_authors, RS.TOP_NEGATIVE_AUTHORS_SQL),
+        (sentiment.mention_label_counts, RS.MENTION_COUNTS_SQL),
+        (sentiment.retweet_label_counts, RS.RETWEET_COUNTS_SQL),
+        (sentiment.token_frequencies, RS.TOKEN_FREQUENCIES_SQL),
+        (sentiment.compound_stats_by_window, RS.COMPOUND_STATS_SQL),
+        (sentiment.positive_share_by_window, RS.POSITIVE_SHARE_SQL),
+    ]:
+        want = _normal(con.execute(sql).df())
+        got = _normal(plan(spark, tables).toPandas())
+        assert len(got) == len(want), plan.__name__
+        assert got == want, plan.__name__
