@@ -92,3 +92,17 @@ def test_top_author_share(spark):
         [(b"bot", 1), (b"bot", 2), (b"amy", 3), (None, 4), (b"zed", 70), (b"amy", 71)])]
     got = sorted(tuple(r) for r in top_author_share(spark.createDataFrame(rows, FEED_SCHEMA)).collect())
     assert [(r[1], r[2], r[3], r[4]) for r in got] == [(4, "bot", 2, 0.5), (2, "amy", 1, 0.5)]
+
+
+def test_processing_time_is_one_value_per_batch(spark):
+    from murmur.operators.preprocess import stamp_time
+
+    df = spark.createDataFrame(ROWS, FEED_SCHEMA).repartition(3)
+    start = dt.datetime.now()
+    times = {r.Time for r in stamp_time(df).select("Time").collect()}
+    end = dt.datetime.now()
+    assert len(times) == 1
+    (t,) = times
+    assert start - dt.timedelta(seconds=1) <= t <= end + dt.timedelta(seconds=1)
+    fixed = {r.Time for r in stamp_time(df, "timestamp").select("Time").collect()}
+    assert fixed == {r[5] for r in ROWS}
