@@ -104,3 +104,28 @@ def test_stream_refuses_other_schemas(spark):
     spark.createDataFrame([("k", "v")], "key string, value string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         stream_feed_table(spark, path)
+
+
+def test_uncommitted_files_of_a_cut_batch_are_not_read(spark):
+    """A file left in the output folder by a micro-batch that never committed is ignored."""
+    w = make_words()
+    base = tempfile.mkdtemp(prefix="murmur-cut-")
+    source, out, chk = f"{base}/in", f"{base}/out", f"{base}/chk"
+    recs = [(b"k", f"good day {i}".encode(), "posts.raw", 0, i, T0 + dt.timedelta(seconds=i), 0) for i in range(20)]
+    spark.createDataFrame(recs, FEED_SCHEMA).write.parquet(source)
+    J.start_scoring_stream(stream_feed_table(spark, source), w, out, chk, available_now=True).awaitTermination()
+    before = sorted(map(tuple, CSV.read_scored_csv(spark, out).collect()), key=repr)
+    # Made-up leftover of a batch cut short: a part file absent from the sink's log.
+    with open(f"{out}/part-99999-cut.csv", "w") as fh:
+        fh.write("CleanedTweets,Tweets,Time,PolarityScore\nbad,bad,2024-01-01T00:00:00.000000Z,Negative\n")
+    after = sorted(map(tuple, CSV.read_scored_csv(spark, out).collect()), key=repr)
+    assert after == before and len(before) == 20
+
+
+def test_kafka_options():
+    from murmur.sources.feed import kafka_options, offsets_json
+
+    opts = kafka_options("b1:9092,b2:9092", "posts.raw")
+    assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "posts.raw", "startingOffsets": "earliest"}
+    assert "maxOffsetsPerTrigger" not in opts
+    assert offsets_json("posts.raw", {1: 5, 0: 7}) == '{"posts.raw": {"0": 7, "1": 5}}'
