@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from murmur.functions.lookup import column_ref, lookup, sql_in
 from murmur.sources.words import WordTables
 
+
 @dataclass(frozen=True)
 class ScoringConstants:
     """Constants of the scoring rules, as published for VADER."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import lemmas as L
@@ -180,13 +180,16 @@ def word_info_table(tokens: DataFrame, nouns: DataFrame, noun_exceptions: DataFr
 
 def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_exceptions: DataFrame,
                      lexicon: DataFrame, modifiers: DataFrame, text_col: str = "CleanedTweets") -> DataFrame:
-    """The same labels as :func:`score_sentiment`, computed with joins instead of literals.
+    """The same ``Compound`` and ``PolarityScore`` as :func:`with_scores`, computed with joins.
 
-    ``row_id`` must identify input rows.  Rows are exploded into positioned
-    tokens, joined to the per-word table and regrouped by ``row_id``; the
-    ordered info array then goes through the same valence rules.
+    For word tables too large to inline.  ``row_id`` must identify the text:
+    rows sharing it (copies) must share the text, which is scored once.
+    Texts are exploded into positioned tokens, joined to the per-word table
+    and regrouped by ``row_id``; the ordered array then goes through the same
+    valence rules.
     """
-    toks = df.select(*row_id, F.posexplode_outer(T.split_fused_words(F.col(text_col))).alias("pos", "token"))
+    texts = df.select(*row_id, text_col).dropDuplicates(row_id)
+    toks = texts.select(*row_id, F.posexplode_outer(T.split_fused_words(F.col(text_col))).alias("pos", "token"))
     info = word_info_table(toks.where(F.col("token").isNotNull()), nouns, noun_exceptions, lexicon, modifiers)
     joined = toks.join(info, "token", "left")
     item = F.struct(
@@ -204,5 +207,9 @@ def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_ex
     scores = V.scores_from_kinds(F.col("_info"), None, valence_of=lambda x: x["v"])
     scored = per_row.select(*row_id, scores["compound"].alias("_c"))
     out = df.join(scored, row_id, "left")
-    return out.withColumn(
-        "PolarityScore", F.when(F.col(text_col).isNotNull(), V.polarity_label(F.col("_c")))).drop("_c")
+    compound = F.when(F.col(text_col).isNotNull(), F.col("_c"))
+    return (
+        out.withColumn("Compound", compound)
+        .withColumn("PolarityScore", V.polarity_label(F.col("Compound")))
+        .drop("_c")
+    )

@@ -8,15 +8,17 @@ folder and session and inlined into expressions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from murmur.operators.preprocess import preprocess
 from murmur.operators.records import RECORD_ID
-from murmur.operators.scoring import score_sentiment, token_words, with_scores
+from murmur.operators.scoring import score_with_joins, token_words, with_scores
 from murmur.sources.feed import read_feed_table, spread
-from murmur.sources.words import WordTables
+from murmur.sources.words import MAX_INLINE_WORDS, WordTables, WordTableTooLarge
 
 _WORDS: dict[tuple[int, str], WordTables] = {}
+# Largest word table the plans inline; above it they score with joins.
+INLINE_LIMIT = MAX_INLINE_WORDS
+SCORING_TABLES = ("nouns", "noun_exceptions", "lexicon", "modifiers")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,15 +26,40 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def words(spark: SparkSession, tables_dir: str) -> WordTables:
-    """The folder's word tables, loaded once per session; the token vocabulary is built with them."""
-    key = (id(spark), tables_dir)
+    """The folder's word tables, loaded once per session; the token vocabulary is built with them.
+
+    When a scoring table is too large to inline, only the stop words are
+    loaded and :func:`inline_scoring` is false: scoring then uses joins.
+    """
+    key = (id(spark), tables_dir, INLINE_LIMIT)
     if key not in _WORDS:
-        loaded = WordTables.load(spark, tables_dir)
-        token_words(spark, loaded)
+        frames = {n: table(spark, tables_dir, n) for n in ("stop_words", *SCORING_TABLES)}
+        try:
+            loaded = WordTables.from_frames(**frames, limit=INLINE_LIMIT)
+            token_words(spark, loaded)
+        except WordTableTooLarge:
+            loaded = WordTables.from_frames(stop_words=frames["stop_words"], limit=MAX_INLINE_WORDS)
+            _JOIN_SCORING.add(key)
         _WORDS[key] = loaded
     return _WORDS[key]
 
 
+_JOIN_SCORING: set = set()
+
+
+def inline_scoring(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether the scoring tables are small enough to inline into expressions."""
+    words(spark, tables_dir)
+    return (id(spark), tables_dir, INLINE_LIMIT) not in _JOIN_SCORING
+
+
+def scoring_words(spark: SparkSession, tables_dir: str) -> WordTables:
+    """All word tables, for plans that need them inlined; refused when they are too large."""
+    if not inline_scoring(spark, tables_dir):
+        raise WordTableTooLarge("this plan needs word tables small enough to inline")
+    return words(spark, tables_dir)
+
+
 def feed_path(tables_dir: str) -> str:
     return f"{tables_dir}/feed_records.parquet"
 
@@ -58,15 +85,31 @@ def preprocessed(spark: SparkSession, tables_dir: str, recs: DataFrame | None =
     return preprocess(recs, words(spark, tables_dir).stop_words, keep=list(keep))
 
 
+def _scored_with_joins(spark: SparkSession, tables_dir: str, recs: DataFrame | None, keep) -> DataFrame:
+    keep = list(keep)
+    pre = preprocessed(spark, tables_dir, recs, [*RECORD_ID, *[k for k in keep if k not in RECORD_ID]])
+    tables = {n: table(spark, tables_dir, n) for n in SCORING_TABLES}
+    out = score_with_joins(pre, list(RECORD_ID), **tables)
+    return out.select(*keep, "CleanedTweets", "Tweets", "Time", "Compound", "PolarityScore")
+
+
 def scored(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None, keep=RECORD_ID) -> DataFrame:
     """topic, partition, offset, CleanedTweets, Tweets, Time, PolarityScore for each record row."""
-    return score_sentiment(preprocessed(spark, tables_dir, recs, keep), words(spark, tables_dir))
+    return scored_full(spark, tables_dir, recs, keep).drop("Compound")
 
 
 def scored_full(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None, keep=RECORD_ID,
                 keep_lemmas: bool = False, keep_scores: bool = False) -> DataFrame:
-    """As :func:`scored`, with ``Compound`` (and optionally ``Lemmas`` and ``scores``)."""
+    """As :func:`scored`, with ``Compound`` (and optionally ``Lemmas`` and ``scores``).
+
+    With scoring tables too large to inline, labels and compounds come from
+    the join form; lemmas and the full score struct need the inline form.
+    """
+    if not inline_scoring(spark, tables_dir):
+        if keep_lemmas or keep_scores:
+            raise WordTableTooLarge("lemmas and full scores need word tables small enough to inline")
+        return _scored_with_joins(spark, tables_dir, recs, keep)
     return with_scores(
-        preprocessed(spark, tables_dir, recs, keep), words(spark, tables_dir),
+        preprocessed(spark, tables_dir, recs, keep), scoring_words(spark, tables_dir),
         keep_lemmas=keep_lemmas, keep_scores=keep_scores,
     )

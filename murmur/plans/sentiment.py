@@ -18,8 +18,8 @@ from murmur.plans.common import (
     records,
     scored,
     scored_full,
+    scoring_words,
     table,
-    words,
 )
 
 ID = ["topic", "partition", "offset"]
@@ -160,21 +160,21 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 50) -> DataF
 def vocabulary_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct token the scorer sees: its lemma and occurrences."""
     toks = preprocessed(spark, tables_dir).select(T.split_fused_words(F.col("CleanedTweets")).alias("Tokens"))
-    w = words(spark, tables_dir)
+    w = scoring_words(spark, tables_dir)
     return VO.vocabulary_lemmas(toks, lambda c: L.lemma_of(c, w))
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lemma occurrences and of messages the lexicon can score."""
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())
-    df = S.add_lemmas(preprocessed(spark, tables_dir, recs), words(spark, tables_dir))
-    counted = VO.lemma_match_counts(df, words(spark, tables_dir).lexicon)
+    df = S.add_lemmas(preprocessed(spark, tables_dir, recs), scoring_words(spark, tables_dir))
+    counted = VO.lemma_match_counts(df, scoring_words(spark, tables_dir).lexicon)
     return VO.coverage_summary(once_per_record(counted.select(*ID, "n", "m")))
 
 
 def top_lexicon_words_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: the twenty lexicon words occurring most often."""
-    w = words(spark, tables_dir)
+    w = scoring_words(spark, tables_dir)
     df = scored_full(spark, tables_dir, keep_lemmas=True)
     matched = df.select(*ID, "PolarityScore", VO.lexicon_lemmas("Lemmas", w.lexicon).alias("Lemmas"))
     return VO.top_lexicon_words_by_label(once_per_record(matched), table(spark, tables_dir, "lexicon"))
@@ -199,7 +199,7 @@ def stop_word_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     record before the comparison, so the filter applies to aggregated rows
     and cannot be pushed below the scoring (which would score twice).
     """
-    w = words(spark, tables_dir)
+    w = scoring_words(spark, tables_dir)
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())
     base = S.with_scores(preprocessed(spark, tables_dir, recs), w).select(
         *ID, "Tweets", F.col("PolarityScore").alias("_label"), F.col("Compound").alias("compound")
@@ -227,6 +227,6 @@ def score_offset_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows labelled by a user scorer (here a plain lexicon sum) in a pandas UDF."""
-    w = words(spark, tables_dir)
+    w = scoring_words(spark, tables_dir)
     pre = preprocessed(spark, tables_dir, keep=[])
     return S.custom_scorer(pre, S.lexicon_sum_scorer(w.lexicon))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import lemmas as L
 from murmur.functions import text as T
-from murmur.plans.common import preprocessed, records, words
+from murmur.plans.common import preprocessed, records, scoring_words, words
 
 ID = ["topic", "partition", "offset"]
 
@@ -71,4 +71,4 @@ def split_fused_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemmas: the noun lemma of each token."""
     toks = preprocessed(spark, tables_dir).select(*ID, T.split_fused_words(F.col("CleanedTweets")).alias("Tokens"))
-    return toks.select(*ID, L.lemmatize("Tokens", words(spark, tables_dir)).alias("Lemmas"))
+    return toks.select(*ID, L.lemmatize("Tokens", scoring_words(spark, tables_dir)).alias("Lemmas"))
