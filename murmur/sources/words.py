@@ -11,6 +11,7 @@ row more than the bound.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -59,34 +60,40 @@ class WordTables:
         modifiers: DataFrame | None = None,
         limit: int = MAX_INLINE_WORDS,
     ) -> WordTables:
-        kw: dict = {}
+        queries = {}
         if stop_words is not None:
-            rows = _bounded_collect(stop_words.select("word").where(F.col("word").isNotNull()), "stop_words", limit)
-            kw["stop_words"] = frozenset(r.word for r in rows)
+            queries["stop_words"] = stop_words.select("word").where(F.col("word").isNotNull())
         if nouns is not None:
-            rows = _bounded_collect(nouns.select("lemma").where(F.col("lemma").isNotNull()), "nouns", limit)
-            kw["nouns"] = frozenset(r.lemma for r in rows)
+            queries["nouns"] = nouns.select("lemma").where(F.col("lemma").isNotNull())
         if noun_exceptions is not None:
-            rows = _bounded_collect(
-                noun_exceptions.select("form", "lemma").where(F.col("form").isNotNull() & F.col("lemma").isNotNull()),
-                "noun_exceptions",
-                limit,
+            queries["noun_exceptions"] = noun_exceptions.select("form", "lemma").where(
+                F.col("form").isNotNull() & F.col("lemma").isNotNull()
             )
-            exc: dict[str, set[str]] = {}
-            for r in rows:
-                exc.setdefault(r.form, set()).add(r.lemma)
-            kw["noun_exceptions"] = {k: tuple(sorted(v)) for k, v in exc.items()}
         if lexicon is not None:
-            rows = _bounded_collect(
-                lexicon.select("word", "valence").where(F.col("word").isNotNull() & F.col("valence").isNotNull()),
-                "lexicon",
-                limit,
+            queries["lexicon"] = lexicon.select("word", "valence").where(
+                F.col("word").isNotNull() & F.col("valence").isNotNull()
             )
-            kw["lexicon"] = {r.word: Decimal(r.valence) for r in rows}
         if modifiers is not None:
-            rows = _bounded_collect(modifiers.select("word", "kind").where(F.col("word").isNotNull()), "modifiers", limit)
+            queries["modifiers"] = modifiers.select("word", "kind").where(F.col("word").isNotNull())
+        # The small collects are independent Spark jobs; run them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(queries))) as pool:
+            futures = {name: pool.submit(_bounded_collect, df, name, limit) for name, df in queries.items()}
+            rows = {name: f.result() for name, f in futures.items()}
+        kw: dict = {}
+        if "stop_words" in rows:
+            kw["stop_words"] = frozenset(r.word for r in rows["stop_words"])
+        if "nouns" in rows:
+            kw["nouns"] = frozenset(r.lemma for r in rows["nouns"])
+        if "noun_exceptions" in rows:
+            exc: dict[str, set[str]] = {}
+            for r in rows["noun_exceptions"]:
+                exc.setdefault(r.form, set()).add(r.lemma)
+            kw["noun_exceptions"] = {k: tuple(sorted(v)) for k, v in exc.items()}
+        if "lexicon" in rows:
+            kw["lexicon"] = {r.word: Decimal(r.valence) for r in rows["lexicon"]}
+        if "modifiers" in rows:
             kinds: dict[str, set[str]] = {"booster": set(), "dampener": set(), "negator": set()}
-            for r in rows:
+            for r in rows["modifiers"]:
                 if r.kind in kinds:
                     kinds[r.kind].add(r.word)
             kw["boosters"] = frozenset(kinds["booster"])
