@@ -129,3 +129,16 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "posts.raw", "startingOffsets": "earliest"}
     assert "maxOffsetsPerTrigger" not in opts
     assert offsets_json("posts.raw", {1: 5, 0: 7}) == '{"posts.raw": {"0": 7, "1": 5}}'
+
+
+def test_command_line_jobs_match_batch_counts(spark, small_tables):
+    from murmur.__main__ import main
+    from murmur.plans import sentiment
+
+    base = tempfile.mkdtemp(prefix="murmur-cli-")
+    main(["score", "--feed-table", f"{small_tables}/feed_records.parquet", "--words", small_tables,
+          "--out", f"{base}/scored", "--checkpoint", f"{base}/chk1", "--once"])
+    main(["count", "--scored", f"{base}/scored", "--table", f"{base}/counts", "--checkpoint", f"{base}/chk2", "--once"])
+    got = sorted(map(tuple, spark.read.parquet(f"{base}/counts").select("PolarityScore", "window", "count").collect()))
+    want = sorted(map(tuple, sentiment.sentiment_counts_end_to_end(spark, small_tables).collect()))
+    assert got == want
