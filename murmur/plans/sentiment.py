@@ -127,6 +127,12 @@ def top_negative_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_negative_authors(author_label_counts(spark, tables_dir))
 
 
+def hourly_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and author: distinct records and their labels, to follow bursts of one handle."""
+    rows = once_per_record(scored(spark, tables_dir, keep=[*ID, "key"]).select(*ID, "key", "Time", "PolarityScore"))
+    return A.author_activity(rows, "1 hour")
+
+
 def top_author_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour: records, the most active author and its share, to watch one bot dominate the feed."""
     return A.top_author_share(records(spark, tables_dir), "1 hour")

@@ -60,3 +60,14 @@ def test_preview_is_first_five_by_partition_and_offset(spark, tables, per_record
     assert [(r.partition, r.offset, r.PolarityScore) for r in got] == [
         (r.partition, r.offset, r.PolarityScore) for r in want
     ]
+
+
+def test_hourly_author_activity_adds_up_to_author_totals(spark, tables):
+    hourly = collections.defaultdict(lambda: [0, 0, 0])
+    for r in sentiment.hourly_author_activity(spark, tables).collect():
+        acc = hourly[r.author]
+        acc[0] += r.records
+        acc[1] += r.positive
+        acc[2] += r.negative
+    totals = {r.author: [r.messages, r.positive, r.negative] for r in sentiment.author_label_counts(spark, tables).collect()}
+    assert dict(hourly) == totals
