@@ -75,9 +75,16 @@ def once_per_record(rows: DataFrame) -> DataFrame:
     Copies of a record are identical, so per-row results (labels, words,
     flags) are computed before de-duplicating: the shuffle then carries only
     the narrow results, not the message bodies, and filters that run first
-    shrink it further.
+    shrink it further.  ``rows`` must hold the record identity; since copies
+    agree in every derived column, a distinct over all columns keeps exactly
+    one row per record, and grouping on all columns lets Spark use hash
+    aggregation (keeping the first value of string columns would force a
+    sort-based aggregate).
     """
-    return rows.dropDuplicates(list(RECORD_ID))
+    missing = [c for c in RECORD_ID if c not in rows.columns]
+    if missing:
+        raise ValueError(f"rows lack the record identity columns {missing}")
+    return rows.distinct()
 
 
 def preprocessed(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None, keep=RECORD_ID) -> DataFrame:
