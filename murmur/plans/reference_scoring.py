@@ -225,3 +225,10 @@ SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS messages
 FROM (SELECT rid, unnest(string_split("CleanedTweets", ' ')) AS word FROM uniq WHERE "CleanedTweets" <> '')
 GROUP BY word
 """)
+
+HOURLY_AUTHOR_ACTIVITY_SQL = _with_unique("""
+SELECT time_bucket(INTERVAL 1 HOUR, "Time") AS window_start, decode(key) AS author, count(*) AS records,
+       count(*) FILTER (WHERE label = 'Positive') AS positive,
+       count(*) FILTER (WHERE label = 'Negative') AS negative
+FROM uniq GROUP BY time_bucket(INTERVAL 1 HOUR, "Time"), key
+""")

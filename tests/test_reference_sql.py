@@ -114,6 +114,7 @@ def test_record_summaries_match_reference_sql(spark, data_dir, folder):
         (sentiment.mention_label_counts, RS.MENTION_COUNTS_SQL),
         (sentiment.retweet_label_counts, RS.RETWEET_COUNTS_SQL),
         (sentiment.token_frequencies, RS.TOKEN_FREQUENCIES_SQL),
+        (sentiment.hourly_author_activity, RS.HOURLY_AUTHOR_ACTIVITY_SQL),
         (sentiment.compound_stats_by_window, RS.COMPOUND_STATS_SQL),
         (sentiment.positive_share_by_window, RS.POSITIVE_SHARE_SQL),
     ]:
