@@ -26,7 +26,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary's byte-level pre-tokenizer splits text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words that a task remembers, and the longest word (in characters) worth remembering.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 60
 
 
@@ -108,7 +108,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(vocabulary)
         for batch in texts:
-            yield pa.array([None if t is None else coder.encode(t) for t in batch.to_pylist()], pa.binary())
+            yield pa.array([None if (t := v.as_py()) is None else coder.encode(t) for v in batch], pa.binary())
 
     return encoded(text)
 
@@ -120,7 +120,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def decoded(given: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(vocabulary)
         for batch in given:
-            yield pa.array([None if i is None else coder.decode(i) for i in batch.to_pylist()], pa.string())
+            yield pa.array([None if (i := v.as_py()) is None else coder.decode(i) for v in batch], pa.string())
 
     return decoded(ids)
 

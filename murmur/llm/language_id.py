@@ -31,9 +31,9 @@ LONGEST_GRAM = 5
 SMOOTHING = 0.5
 # The words of one text are not independent: beyond this many, more of them add no confidence.
 TELLING_WORDS = 20
-# Words read at a time, and scores of unknown words that a task remembers.
+# Words read at a time, and unknown words whose scores a task remembers.
 WORDS_AT_ONCE = 1 << 16
-REMEMBERED_SCORES = 4_000_000
+REMEMBERED = 100_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -110,8 +110,7 @@ class WordScorer(dict):
         super().__init__()
         self.model = model
         self.grams = dict(zip(model.grams, model.gram_scores))
-        self.room = max(1, REMEMBERED_SCORES // len(model.languages))
-        self.scores = np.zeros((len(model.words) + self.room + WORDS_AT_ONCE, len(model.languages)), dtype=np.float32)
+        self.scores = np.zeros((len(model.words) + REMEMBERED + WORDS_AT_ONCE, len(model.languages)), dtype=np.float32)
         self.scores[:len(model.words)] = model.word_scores
         self.forget()
 
@@ -140,7 +139,7 @@ class WordScorer(dict):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.model.languages))
         for first in range(0, len(words), WORDS_AT_ONCE):
-            if len(self) > len(self.model.words) + self.room:
+            if len(self) > len(self.model.words) + REMEMBERED:
                 self.forget()
             rows = list(map(self.__getitem__, words[first:first + WORDS_AT_ONCE]))
             total += self.scores[rows].sum(axis=0, dtype=np.float64)
@@ -161,7 +160,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     def identified(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScorer(model) if model.languages else None
         for batch in texts:
-            found = [scorer.predict(t) if scorer else (UNDETERMINED, 0.0) for t in batch.to_pylist()]
+            found = [scorer.predict(t.as_py()) if scorer else (UNDETERMINED, 0.0) for t in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())],
                 names=["lang_pred", "score"])

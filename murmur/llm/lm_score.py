@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from math import exp, log, log10
 
 import pyarrow as pa
@@ -31,12 +30,12 @@ WORD_START, TEXT_END = "▁", "</s>"
 # The end of a text as an entry of the word counts; no word holds a line feed.
 END = b"\n"
 # Most frequent words that every task carries.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 100_000
 # Words that piece probabilities are fitted to, and how often they are fitted.
 FITTING_WORDS = 30_000
 FITTING_ROUNDS = 3
 # Words counted at a time, so that a task's counts have a bound.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 300_000
 
 
 def read_pieces(tokenizer_dir: str | None = None) -> dict[str, float]:
@@ -113,18 +112,21 @@ def word_counts(docs: DataFrame, training: str) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in chain(batches, [None]):
-            if batch is None or len(counts) > WORDS_AT_ONCE:
-                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
-                counts = Counter()
-            if batch is None:
-                return
-            for text, learn in zip(batch["text"].to_pylist(), batch["learn"].to_pylist()):
+
+        def counted_so_far() -> pa.RecordBatch:
+            columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+            counts.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+
+        for batch in batches:
+            for text, learn in zip(batch["text"], batch["learn"].to_pylist()):
                 if learn:
-                    counts.update(_words(text))
+                    counts.update(_words(text.as_py()))
                 else:
-                    for word in _words(text):
-                        counts[word] += 0
+                    counts.update(dict.fromkeys(_words(text.as_py()), 0))
+                if len(counts) > WORDS_AT_ONCE:
+                    yield counted_so_far()
+        yield counted_so_far()
 
     rows = docs.select(F.col("text").cast("binary").alias("text"), F.col(training).alias("learn"))
     return rows.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -173,28 +175,29 @@ def score_texts(docs: DataFrame, training: str, pieces: dict[str, float]) -> Dat
     pieces = fit_pieces([(bytes(r.word), 1) for r in rare], pieces)
     scores = saved(counts.withColumn("score", _word_scores(F.col("word"), F.col("n"), pieces, total, distinct)), "word-scores")
     top = scores.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    frequent = dict(zip(top["word"].to_pylist(), zip(top["n"].to_pylist(), top["score"].to_pylist())))
-    # Sent to each executor once; its size is bounded by FREQUENT_WORDS.
-    carried = docs.sparkSession.sparkContext.broadcast(frequent)
     log_total = log10(total + distinct + 1)
+    # Sent to each executor once; its size is bounded by FREQUENT_WORDS.
+    frequent = docs.sparkSession.sparkContext.broadcast({
+        word: (log10(n + 1) - log_total, score)
+        for word, n, score in zip(top["word"].to_pylist(), top["n"].to_pylist(), top["score"].to_pylist())})
 
     @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<struct<word:binary,times:int>>")
     def summed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = {w: (n > 0, log10(n + 1) - log_total, s) for w, (n, s) in carried.value.items()}
+        scores_of = frequent.value.get
         for batch in texts:
             sums, rare_words, rare_times, ends = [], [], [], [0]
-            for text in batch.to_pylist():
-                words = Counter(_words(text))
+            for text in batch:
+                words = Counter(_words(text.as_py()))
                 known, base, score = 0, 0.0, 0.0
                 for word, times in words.items():
-                    found = parts.get(word)
+                    found = scores_of(word)
                     if found is None:
                         rare_words.append(word)
                         rare_times.append(times)
                     else:
-                        known += times * found[0]
-                        base += times * found[1]
-                        score += times * found[2]
+                        known += times
+                        base += times * found[0]
+                        score += times * found[1]
                 sums.append((words.total(), known, base, score))
                 ends.append(len(rare_words))
             rare = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int32())], names=["word", "times"])

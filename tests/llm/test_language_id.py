@@ -31,7 +31,7 @@ def test_forgetting_unknown_words_changes_nothing(spark, monkeypatch):
     model = fit(spark.createDataFrame(rows, "text string, lang string"))
     texts = [f"thou{chr(97 + i % 26)}{chr(97 + i // 26)} sch" for i in range(200)]
     whole = list(map(language_id.WordScorer(model).predict, texts))
-    monkeypatch.setattr(language_id, "REMEMBERED_SCORES", 6)
+    monkeypatch.setattr(language_id, "REMEMBERED", 3)
     monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 2)
     assert list(map(language_id.WordScorer(model).predict, texts)) == whole
 
