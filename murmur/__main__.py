@@ -15,6 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from murmur.operators.learning import load_polarity_model, model_scorer
 from murmur.session import configure
 from murmur.sources import feed as FD
 from murmur.sources.scored_csv import stream_scored_csv
@@ -33,6 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", help="Kafka topic to subscribe to from its earliest offsets")
     s.add_argument("--min-partitions", help="Kafka minPartitions, to split topic partitions across tasks")
     s.add_argument("--words", required=True, help="folder holding stop_words, nouns, noun_exceptions, lexicon, modifiers")
+    s.add_argument("--model", help="folder of a trained polarity classifier, to score with in place of the lexicon")
+    s.add_argument("--spread", type=int, help="deal each micro-batch out to so many tasks; for exports of one or few files")
     s.add_argument("--out", required=True, help="CSV output folder (any Hadoop URI)")
     s.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
     s.add_argument("--trigger", default=jobs.DEFAULT_TRIGGER, help="processing-time trigger interval")
@@ -61,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
             extra = {"minPartitions": args.min_partitions} if args.min_partitions else {}
             records = FD.read_kafka_stream(spark, args.brokers, args.topic, **extra)
         else:
-            records = FD.spread(FD.stream_feed_table(spark, args.feed_table), spark.sparkContext.defaultParallelism)
+            records = FD.stream_feed_table(spark, args.feed_table)
+        if args.spread:
+            records = FD.spread(records, args.spread)
+        model = load_polarity_model(args.model) if args.model else None
         query = jobs.start_scoring_stream(
             records,
             WordTables.load(spark, args.words),
@@ -70,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
             trigger=args.trigger,
             available_now=args.once,
             event_time=None if args.processing_time else "timestamp",
+            scorer=model_scorer(model) if model else None,
         )
     else:
         query = jobs.start_running_counts(

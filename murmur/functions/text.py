@@ -31,7 +31,7 @@ NOT_LOWER_LETTER = "[^a-z]"
 SHORT_WORD = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{1,2}(?![A-Za-z0-9_])"
 WHITESPACE_RUN = r"\s{2,}"
 # Leading and trailing control characters and spaces, as Java's String.trim removes.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # Words the cleaned text keeps: runs of three or more lower-case letters.
 CLEAN_WORD = "[a-z]{3,}"
 

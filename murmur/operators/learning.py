@@ -2,47 +2,32 @@
 
 Both learn from messages with a human consensus label.  The classifier is a
 Spark ML pipeline over features of the cleaned text only: hashed term
-frequencies with IDF weights, plus the lexicon scorer's neg, neu, pos and
-compound of the same text.  Training is distributed logistic regression; the
-fitted model is saved to a folder and can be loaded back as a scorer by the
-scoring job, which derives the same features before applying it.
+frequencies with IDF weights.  Training is distributed logistic regression;
+the fitted model is saved to a folder, from which the scoring job can load it
+as its scorer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.lookup import sql_in
-from murmur.operators.scoring import with_scores
-from murmur.sources.words import WordTables
 
 TEXT = "CleanedTweets"
-LEXICON_FEATURES = ("_lex_neg", "_lex_neu", "_lex_pos", "_lex_compound")
-
-
-def with_lexicon_features(df: DataFrame, words: WordTables) -> DataFrame:
-    """Append the lexicon scorer's neg, neu, pos and compound of the cleaned text."""
-    scored = with_scores(df, words, keep_scores=True)
-    out = scored.select(
-        *df.columns,
-        *[F.coalesce(F.col(f"scores.{name[5:]}"), F.lit(0.0)).alias(name) for name in LEXICON_FEATURES],
-    )
-    return out
-
-
-def polarity_pipeline(num_features: int = 1 << 14, reg_param: float = 0.05, max_iter: int = 30) -> Pipeline:
-    """Cleaned words -> hashed counts -> IDF, with the lexicon scores -> logistic regression."""
+def polarity_pipeline(num_features: int = 1 << 16, reg_param: float = 0.1, max_iter: int = 30) -> Pipeline:
+    """Cleaned words -> hashed counts -> IDF -> logistic regression."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern=" ", gaps=True, minTokenLength=1),
-            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1),
-            VectorAssembler(inputCols=["_tfidf", *LEXICON_FEATURES], outputCol="_features"),
+            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features, binary=True),
+            IDF(inputCol="_tf", outputCol="_features", minDocFreq=3),
             LogisticRegression(
                 featuresCol="_features", labelCol="_y", regParam=reg_param, maxIter=max_iter, elasticNetParam=0.0
             ),
@@ -61,15 +46,13 @@ def training_rows(consensus: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def fit_polarity_model(
-    train: DataFrame, words: WordTables, model_path: str | None = None, **params
-) -> PipelineModel:
+def fit_polarity_model(train: DataFrame, model_path: str | None = None, **params) -> PipelineModel:
     """Fit the pipeline; when ``model_path`` is given, save the model there for scoring jobs."""
-    rows = with_lexicon_features(train.where(F.col(TEXT).isNotNull()), words).cache()
+    rows = train.where(F.col(TEXT).isNotNull()).cache()
     model = polarity_pipeline(**params).fit(rows)
     rows.unpersist()
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model
 
 
@@ -77,23 +60,24 @@ def load_polarity_model(model_path: str) -> PipelineModel:
     return PipelineModel.load(model_path)
 
 
-def predict_polarity(model: PipelineModel, df: DataFrame, words: WordTables) -> DataFrame:
+def predict_polarity(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``probability`` of Positive and ``prediction`` ('Positive' when it is at least 0.5).
 
     Rows with null text get null outputs.  The model is applied per row, in
     the same narrow stage, so it runs on streams too.
     """
-    has_text = df.where(F.col(TEXT).isNotNull())
-    no_text = df.where(F.col(TEXT).isNull())
-    scored = model.transform(with_lexicon_features(has_text, words))
-    p = vector_to_array("probability")[1]
-    out = scored.withColumn("probability", p).withColumn(
-        "prediction", F.when(F.col("probability") >= 0.5, "Positive").otherwise("Negative")
-    )
-    keep = df.columns
-    out = out.select(*keep, "prediction", "probability")
-    nulls = no_text.select(*keep, F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("probability"))
-    return out.unionByName(nulls)
+    given = f"_given_{TEXT}"
+    scored = model.transform(df.withColumn(given, F.col(TEXT)).withColumn(TEXT, F.coalesce(TEXT, F.lit(""))))
+    p = F.when(F.col(given).isNotNull(), vector_to_array("probability")[1])
+    columns = [F.col(given).alias(TEXT) if c == TEXT else F.col(c) for c in df.columns]
+    return scored.select(*columns, p.alias("probability")).select(
+        *df.columns, F.when(F.col("probability") >= 0.5, "Positive").when(F.col("probability") < 0.5, "Negative").alias("prediction"),
+        "probability")
+
+
+def model_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
+    """The model as a scorer of the scoring job: appends ``PolarityScore`` to preprocessed rows."""
+    return lambda rows: predict_polarity(model, rows).withColumnRenamed("prediction", "PolarityScore").drop("probability")
 
 
 def learn_word_valences(

@@ -134,32 +134,17 @@ def late_record_report(
     )
 
 
-# Most topic partitions an offset-range predicate is built for.
-MAX_RANGE_PARTITIONS = 100_000
-
-
 def offset_range_filter(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records inside per-partition [start_offset, end_offset) ranges.
 
-    ``ranges`` has one row per (topic, partition), a count fixed by the
-    topic's configuration, not by its volume; it is collected (refused above
-    ``MAX_RANGE_PARTITIONS`` rows) and turned into a filter predicate, so no
-    join keyed by topic partition (a skewed key) is needed and the offset
-    bounds can be pushed into the scan.  Against a live topic,
-    :func:`murmur.sources.feed.read_kafka_range` bounds the read itself.
+    ``ranges`` has one row per (topic, partition).  It is joined, so a topic
+    may have any number of partitions; Spark broadcasts it where its measured
+    size allows, and splits a skewed topic partition where not.  Against a live
+    topic, :func:`murmur.sources.feed.read_kafka_range` bounds the read itself.
     """
-    rows = ranges.select("topic", "partition", "start_offset", "end_offset").limit(MAX_RANGE_PARTITIONS + 1).collect()
-    if len(rows) > MAX_RANGE_PARTITIONS:
-        raise ValueError(f"more than {MAX_RANGE_PARTITIONS} topic partitions in the offset ranges")
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | (
-            (F.col("topic") == r.topic)
-            & (F.col("partition") == r.partition)
-            & (F.col("offset") >= r.start_offset)
-            & (F.col("offset") < r.end_offset)
-        )
-    return records.where(cond)
+    bounds = ranges.select("topic", "partition", F.col("start_offset").alias("_from"), F.col("end_offset").alias("_to"))
+    inside = records.join(bounds, ["topic", "partition"]).where("offset >= _from AND offset < _to")
+    return inside.select(records.columns)
 
 
 def first_half_ranges(records: DataFrame) -> DataFrame:

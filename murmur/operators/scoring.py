@@ -12,6 +12,7 @@ a per-word table, and regrouped by row, at the cost of two shuffles.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -118,13 +119,19 @@ def custom_scorer(
     return df.withColumn(out_col, apply_scorer(F.col(text_col)))
 
 
-def lexicon_sum_scorer(lexicon: dict) -> Callable[[str], str]:
-    """A plain scorer: sum the valences of space-separated words, label by sign."""
-    table = {w: float(v) for w, v in lexicon.items()}
+def text_scorer(scorer: Callable[[str | None], str | None]) -> Callable[[DataFrame], DataFrame]:
+    """A function of one text as the scorer of the scoring job."""
+    return lambda rows: custom_scorer(rows, scorer)
+
+
+def lexicon_sum_scorer(lexicon: dict, at_zero: str = "Positive") -> Callable[[str], str]:
+    """A plain scorer: sum the valences of space-separated words, label by sign, and by ``at_zero`` at 0."""
+    # Decimals, since a sum of floats can miss an exact zero.
+    table = {w: Decimal(str(v)) for w, v in lexicon.items()}
 
     def score(text: str) -> str:
-        s = sum(table.get(w, 0.0) for w in text.split(" ")) if text else 0.0
-        return "Positive" if s >= 0 else "Negative"
+        s = sum(table.get(w, 0) for w in text.split(" ")) if text else 0
+        return at_zero if s == 0 else "Positive" if s > 0 else "Negative"
 
     return score
 
@@ -180,7 +187,7 @@ def word_info_table(tokens: DataFrame, nouns: DataFrame, noun_exceptions: DataFr
 
 def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_exceptions: DataFrame,
                      lexicon: DataFrame, modifiers: DataFrame, text_col: str = "CleanedTweets") -> DataFrame:
-    """The same ``Compound`` and ``PolarityScore`` as :func:`with_scores`, computed with joins.
+    """The same ``Lemmas``, ``scores``, ``Compound`` and ``PolarityScore`` as :func:`with_scores`, computed with joins.
 
     For word tables too large to inline.  ``row_id`` must identify the text:
     rows sharing it (copies) must share the text, which is scored once.
@@ -205,11 +212,12 @@ def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_ex
         F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), item))).alias("_items"))
     per_row = grouped.select(*row_id, F.transform("_items", lambda x: x["info"]).alias("_info"))
     scores = V.scores_from_kinds(F.col("_info"), None, valence_of=lambda x: x["v"])
-    scored = per_row.select(*row_id, scores["compound"].alias("_c"))
+    scored = per_row.select(*row_id, scores.alias("scores"), F.transform("_info", lambda x: x["lemma"]).alias("Lemmas"))
+    has_text = F.col(text_col).isNotNull()
     out = df.join(scored, row_id, "left")
-    compound = F.when(F.col(text_col).isNotNull(), F.col("_c"))
     return (
-        out.withColumn("Compound", compound)
+        out.withColumn("scores", F.when(has_text, F.col("scores")))
+        .withColumn("Lemmas", F.when(has_text, F.col("Lemmas")))
+        .withColumn("Compound", F.col("scores.compound"))
         .withColumn("PolarityScore", V.polarity_label(F.col("Compound")))
-        .drop("_c")
     )

@@ -14,7 +14,7 @@ crosses the network, however skewed the labels or windows are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LABEL = "PolarityScore"
@@ -148,3 +148,18 @@ def retweet_label_counts(rows: DataFrame) -> DataFrame:
     """Per UTC day, retweet flag (column ``is_retweet``) and label: number of rows."""
     out = rows.groupBy(utc_day(TIME).alias("day"), "is_retweet", F.col(LABEL)).agg(F.count(LABEL).alias("count"))
     return out.where(F.col("count") > 0)
+
+
+def label_trend_by_partition(rows: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Per topic partition and window: both labels' counts, the positive share, and that of the whole topic."""
+    start = F.window("Time", window)["start"].alias("window_start")
+    counts = rows.groupBy("topic", "partition", start).agg(
+        F.count(F.when(F.col("PolarityScore") == "Positive", 1)).alias("positive"),
+        F.count(F.when(F.col("PolarityScore") == "Negative", 1)).alias("negative"),
+    ).where(F.col("positive") + F.col("negative") > 0)
+    # Few rows meet here: one per topic partition and window.
+    everywhere = Window.partitionBy("topic", "window_start")
+    positive, negative = F.sum("positive").over(everywhere), F.sum("negative").over(everywhere)
+    return counts.select(
+        "*", (F.col("positive") / (F.col("positive") + F.col("negative"))).alias("positive_share"),
+        (positive / (positive + negative)).alias("overall_share"))

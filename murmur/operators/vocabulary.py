@@ -90,7 +90,7 @@ def coverage_summary(per_message: DataFrame) -> DataFrame:
         F.count(F.when(F.col("m") > 0, 1)).alias("matched_messages"),
         F.count(F.when(F.col("n") == 0, 1)).alias("empty_messages"),
     )
-    return out.withColumn("token_share", F.col("matched_tokens") / F.col("tokens"))
+    return out.withColumn("token_share", F.try_divide("matched_tokens", "tokens"))
 
 
 def top_lexicon_words_by_label(scored: DataFrame, lexicon: DataFrame, n: int = 20, lemmas_col: str = "Lemmas") -> DataFrame:

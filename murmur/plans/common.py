@@ -92,12 +92,12 @@ def preprocessed(spark: SparkSession, tables_dir: str, recs: DataFrame | None =
     return preprocess(recs, words(spark, tables_dir).stop_words, keep=list(keep))
 
 
-def _scored_with_joins(spark: SparkSession, tables_dir: str, recs: DataFrame | None, keep) -> DataFrame:
+def _scored_with_joins(spark: SparkSession, tables_dir: str, recs: DataFrame | None, keep, extra=()) -> DataFrame:
     keep = list(keep)
     pre = preprocessed(spark, tables_dir, recs, [*RECORD_ID, *[k for k in keep if k not in RECORD_ID]])
     tables = {n: table(spark, tables_dir, n) for n in SCORING_TABLES}
     out = score_with_joins(pre, list(RECORD_ID), **tables)
-    return out.select(*keep, "CleanedTweets", "Tweets", "Time", "Compound", "PolarityScore")
+    return out.select(*keep, "CleanedTweets", "Tweets", "Time", *extra, "Compound", "PolarityScore")
 
 
 def scored(spark: SparkSession, tables_dir: str, recs: DataFrame | None = None, keep=RECORD_ID) -> DataFrame:
@@ -109,13 +109,12 @@ def scored_full(spark: SparkSession, tables_dir: str, recs: DataFrame | None = N
                 keep_lemmas: bool = False, keep_scores: bool = False) -> DataFrame:
     """As :func:`scored`, with ``Compound`` (and optionally ``Lemmas`` and ``scores``).
 
-    With scoring tables too large to inline, labels and compounds come from
-    the join form; lemmas and the full score struct need the inline form.
+    With scoring tables too large to inline, the same columns come from the
+    join form.
     """
     if not inline_scoring(spark, tables_dir):
-        if keep_lemmas or keep_scores:
-            raise WordTableTooLarge("lemmas and full scores need word tables small enough to inline")
-        return _scored_with_joins(spark, tables_dir, recs, keep)
+        extra = [name for name, wanted in (("scores", keep_scores), ("Lemmas", keep_lemmas)) if wanted]
+        return _scored_with_joins(spark, tables_dir, recs, keep, extra)
     return with_scores(
         preprocessed(spark, tables_dir, recs, keep), scoring_words(spark, tables_dir),
         keep_lemmas=keep_lemmas, keep_scores=keep_scores,

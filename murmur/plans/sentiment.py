@@ -47,8 +47,9 @@ def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` scored rows in (partition, offset) order; a top-k, not a sort."""
-    return scored(spark, tables_dir).orderBy("partition", "offset").limit(n)
+    """The first ``n`` scored rows in (partition, offset) order: the records are taken first, then scored."""
+    first = records(spark, tables_dir).orderBy("partition", "offset").limit(n)
+    return scored(spark, tables_dir, first)
 
 
 def sentiment_counts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +123,12 @@ def author_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(T.decode_utf8("key").alias("author"), "positive", "negative", "unlabelled", "messages")
 
 
+def label_trend_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute label counts per topic partition beside the share over all partitions, to find those that diverge."""
+    rows = once_per_record(scored(spark, tables_dir).select(*ID, "Time", "PolarityScore"))
+    return TR.label_trend_by_partition(rows)
+
+
 def top_negative_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten authors with the most negatively labelled distinct records."""
     return A.top_negative_authors(author_label_counts(spark, tables_dir))
@@ -135,7 +142,7 @@ def hourly_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_author_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour: records, the most active author and its share, to watch one bot dominate the feed."""
-    return A.top_author_share(records(spark, tables_dir), "1 hour")
+    return A.top_author_share(once_per_record(records(spark, tables_dir).select(*ID, "key", "timestamp")), "1 hour")
 
 
 def mention_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +215,7 @@ def stop_word_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = scoring_words(spark, tables_dir)
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())
     base = S.with_scores(preprocessed(spark, tables_dir, recs), w).select(
-        *ID, "Tweets", F.col("PolarityScore").alias("_label"), F.col("Compound").alias("compound")
+        *ID, "Tweets", F.col("PolarityScore").alias("_label"), F.col("Compound").alias("_compound")
     )
     kept = S.with_scores(base.withColumn("_kept_text", T.clean_text(F.col("Tweets"))), w, text_col="_kept_text")
     both = once_per_record(
@@ -216,7 +223,7 @@ def stop_word_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             *ID,
             F.col("_label").alias("PolarityScore"),
             F.col("PolarityScore").alias("label_kept"),
-            "compound",
+            F.col("_compound").alias("compound"),
             F.col("Compound").alias("compound_kept"),
         )
     )

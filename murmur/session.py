@@ -48,11 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, written intermediate tables and job outputs that
-    must survive the loss of an executor go under it.  When the session names
-    none (a local run or a test), a fresh local folder is created and set.
+    must survive the loss of an executor go under it.  When a local session
+    names none, a fresh local folder is created and set; on a cluster, where
+    executors would each write to a disk of their own, that is an error.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="murmur-checkpoints-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d

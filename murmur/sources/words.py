@@ -18,9 +18,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest word table inlined into expressions.  Far above any sentiment
-# lexicon or noun list; above it the join form is used.
-MAX_INLINE_WORDS = 500_000
+# Largest word table inlined into expressions, a few times the size of common
+# lexicons and noun lists; above it the join form is used.
+MAX_INLINE_WORDS = 30_000
 
 
 class WordTableTooLarge(ValueError):
