@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,25 +57,31 @@ class BytePairCoder(dict):
         self.token_bytes = [b""] * (1 + max([*ids.values(), *self.specials.values()]))
         for token, i in ids.items():
             self.token_bytes[i] = b"".join(map(of_letter.__getitem__, token))
-        within = {pair for token in self.token_bytes for pair in zip(token, token[1:])}
-        self.in_some_token = np.zeros((256, 256), dtype=bool)
-        self.in_some_token[tuple(zip(*within))] = True
         for text, i in self.specials.items():
             self.token_bytes[i] = text.encode()
-        # Without added tokens and its own splitting, the tokenizer merges a piece as a whole.
-        self.merger = Tokenizer.from_str(json.dumps(parts | {"added_tokens": [], "pre_tokenizer": None}))
         self.words = regex.compile(WORD_PATTERN).findall
         self.split_specials = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")").split
+        self.vocabulary = vocabulary
+
+    # Only encoding needs these, and they take most of the memory.
+    @cached_property
+    def merge(self) -> Callable[[str], list]:
+        """The bare model, which merges a piece as a whole, without splitting it into words."""
+        return Tokenizer.from_str(self.vocabulary).model.tokenize
+
+    @cached_property
+    def in_some_token(self) -> set[tuple[int, int]]:
+        """Pairs of bytes that stand side by side in a token."""
+        return {pair for token in self.token_bytes for pair in zip(token, token[1:])}
 
     def __missing__(self, word: str) -> bytes:
         data = word.encode()
-        codes = np.frombuffer(data, dtype=np.uint8)
-        cuts = (np.flatnonzero(~self.in_some_token[codes[:-1], codes[1:]]) + 1).tolist()
         letters = data.decode("latin-1").translate(self.letters)
-        ids: list[int] = []
-        for start, end in zip([0, *cuts], [*cuts, len(letters)]):
-            ids += self.merger.encode(letters[start:end], add_special_tokens=False).ids
-        coded = np.array(ids, dtype="<u4").tobytes()
+        known = self.in_some_token
+        cuts = [i for i, pair in enumerate(zip(data, data[1:]), 1) if pair not in known]
+        coded = b"".join([
+            token.id.to_bytes(4, "little")
+            for start, end in zip([0, *cuts], [*cuts, len(letters)]) for token in self.merge(letters[start:end])])
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
