@@ -2,9 +2,8 @@
 
 Spherical k-means deals the vectors into cells, and cosine products are taken
 in blocks within each cell.  Two close vectors can still fall on different
-sides of a border between cells, so a vector also visits every cell whose
-border is near enough for a partner to lie behind it.  With that, the cells
-change the amount of work and never the result.
+sides of a border between cells, so a vector also visits the cells whose border
+is near.  A pair is met when either of the two visits the other's cell.
 """
 
 from __future__ import annotations
@@ -20,15 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.components import smallest_reachable
-from murmur.llm.meetings import deal_into_units, spanning_parents, whole_units
+from murmur.llm.meetings import spanning_parents, whole_units
 from murmur.llm.storage import saved, table
 
 MIN_COSINE = 0.95
+# How far a border is searched, in standard deviations of a linked pair's distance across it.
+BORDER_DEVIATIONS = 3.0
 # Vectors, at most, that k-means is fitted on, and cells, at most, that it makes.
 SAMPLE_SIZE = 50_000
 MAX_CELLS = 2_000
 # Vectors that meet in one cosine product, from each side.
 PART_SIZE = 1024
+# Rows handed on at a time.
+ROWS_AT_ONCE = 4096
 # Covers rounding in the distance to a border between cells.
 ROUNDING = 1e-9
 
@@ -38,12 +41,13 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit_rows(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Rows of length one in double precision; shorter vectors count as padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    values = vectors.flatten().to_numpy().astype(np.float64)
     rows = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        v = np.asarray(v.values, dtype=np.float64)
-        rows[i, :len(v)] = v / np.abs(v).max()
+    rows[np.arange(width) < lengths[:, None]] = values
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -61,53 +65,105 @@ def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
 
 
-def _cells_to_visit(centres: np.ndarray, min_cosine: float):
-    reach = sqrt(max(0.0, 2 - 2 * min_cosine)) + ROUNDING
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 1024):
-                some = batch.slice(first, 1024)
-                rows = _unit_rows(some["vector"], centres.shape[1])
-                near = rows @ centres.T
-                home = near.argmax(axis=1)
-                own = near[np.arange(len(rows)), home][:, None]
-                apart = np.sqrt(np.maximum(0, 2 - 2 * (centres[home] @ centres.T)))
-                # Of two cells on a border, the partner in the lower one does the visiting.
-                visits = (own - near <= reach * apart + ROUNDING) & (np.arange(len(centres)) >= home[:, None])
-                row, cell = np.nonzero(visits)
-                taken = some.take(pa.array(row))
+def _border_width(min_cosine: float, width: int, deviations: float) -> float:
+    """How near a border must be for a vector to visit the cell behind it.
+
+    Linked vectors are at most ``reach`` apart, and one of them is within half
+    of that of any border between them.  Of a difference in no particular
+    direction only ``reach / sqrt(width)`` (a standard deviation) lies across.
+    """
+    reach = sqrt(max(0.0, 2 - 2 * min_cosine))
+    return reach / 2 * min(1.0, deviations / sqrt(width)) + ROUNDING
+
+
+def _homes_and_visits(rows: np.ndarray, centres: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's own cell, and whether it visits each of the others."""
+    near = rows @ centres.T
+    home = near.argmax(axis=1)
+    at = np.arange(len(rows))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * (centres[home] @ centres.T)))
+    visits = near[at, home][:, None] - near <= border * apart + ROUNDING
+    visits[at, home] = False
+    return home, visits
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, size) for batch in batches for first in range(0, batch.num_rows, size))
+
+
+def _cell_sizes(vectors: DataFrame, centres: np.ndarray, border: float) -> np.ndarray:
+    """How many vectors live in or visit each cell."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(len(centres), dtype=np.int64)
+        for some in _slices(batches, PART_SIZE):
+            home, visits = _homes_and_visits(_unit_rows(some["vector"], centres.shape[1]), centres, border)
+            sizes += visits.sum(axis=0) + np.bincount(home, minlength=len(centres))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres))), pa.array(sizes)], names=["cell", "size"])
+
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for row in vectors.select("vector").mapInArrow(count, "cell long, size long").groupBy("cell").agg(F.sum("size").alias("size")).collect():
+        sizes[row["cell"]] = row["size"]
+    return sizes
+
+
+def _deal(centres: np.ndarray, border: float, parts: np.ndarray):
+    """Send every vector to the units it takes part in: pairs of parts of the cells where it lives or visits."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _slices(batches, PART_SIZE):
+            home, visits = _homes_and_visits(_unit_rows(some["vector"], centres.shape[1]), centres, border)
+            visited = pa.ListArray.from_arrays(
+                pa.array(np.concatenate(([0], visits.sum(axis=1).cumsum())), pa.int32()), pa.array(np.nonzero(visits)[1], pa.int32()))
+            visits[np.arange(len(home)), home] = True
+            row, cell = np.nonzero(visits)
+            times = parts[cell]
+            other = np.arange(times.sum()) - np.repeat(times.cumsum() - times, times)
+            row, cell = np.repeat(row, times), np.repeat(cell, times)
+            part = some["node"].to_numpy()[row] % parts[cell]
+            for first in range(0, len(row), ROWS_AT_ONCE):
+                s = slice(first, first + ROWS_AT_ONCE)
+                taken = pa.array(row[s])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), pa.array(cell == home[row]), taken["id"], taken["copies"], taken["vector"]],
-                    names=["cell", "home", "id", "copies", "vector"])
+                    [pa.array(cell[s]), pa.array(np.minimum(part[s], other[s])), pa.array(np.maximum(part[s], other[s])), pa.array(part[s]),
+                     pa.array(home[row[s]]), visited.take(taken), *[some[c].take(taken) for c in ("node", "copies", "vector")]],
+                    names=["cell", "low", "high", "part", "home", "visited", "node", "copies", "vector"])
 
-    return visit
+    return deal
 
 
-def _compare(width: int, min_cosine: float):
+def _compare(cells: int, width: int, min_cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table_, starts in whole_units(batches, ["cell", "low", "high"]):
+            table_ = table_.combine_chunks()
             for s, e in zip(starts, np.append(starts[1:], table_.num_rows)):
                 unit = table_.slice(s, e - s)
+                cell, low, high = (unit[c][0].as_py() for c in ("cell", "low", "high"))
+                home, part, nodes = (unit[c].to_numpy() for c in ("home", "part", "node"))
                 rows = _unit_rows(unit["vector"].combine_chunks(), width)
-                home, part = unit["home"].to_numpy(), unit["part"].to_numpy()
                 linked = rows @ rows.T >= min_cosine
-                linked &= home[:, None] | home
-                if unit["low"][0].as_py() != unit["high"][0].as_py():
+                linked &= (home == cell)[:, None] | (home == cell)
+                if low != high:
                     linked &= part[:, None] != part
                 np.fill_diagonal(linked, False)
+                # Two vectors that visit each other meet twice; the meeting in the lower cell counts.
+                visited = unit["visited"].combine_chunks()
+                visits = np.zeros((len(rows), cells), dtype=bool)
+                visits[np.repeat(np.arange(len(rows)), visited.value_lengths().to_numpy()), visited.flatten().to_numpy()] = True
+                visits = visits[:, home]
+                linked &= ~(visits & visits.T & (np.minimum(home[:, None], home) < cell))
                 links = linked @ unit["copies"].to_numpy()
                 some = np.flatnonzero(links)
-                ids = unit["id"].combine_chunks()
                 parent = spanning_parents(len(some), lambda x, y: linked[np.ix_(some[x], some[y])])
-                to = pa.array(some[parent], mask=parent < 0)
+                to = pa.array(nodes[some[parent]], mask=parent < 0)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(some)), pa.array(links[some]), ids.take(to)], names=["id", "links", "parent"])
+                    [pa.array(nodes[some]), pa.array(links[some]), to], names=["node", "links", "parent"])
 
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+def near_duplicate_vectors(
+        vectors: DataFrame, min_cosine: float = MIN_COSINE, border_deviations: float = BORDER_DEVIATIONS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two vectors are linked when the cosine between them, in double precision,
@@ -115,29 +171,49 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     directly, ``component_id`` is the smallest ``vec_id`` that links reach, and
     ``kept`` marks that one vector of each group.  Vectors that are null, zero
     or hold a null or non-finite component link with nothing.  Equal vectors
-    are compared once and counted as often as they occur.  Other columns are
-    not used.
+    are compared once and counted as often as they occur.  A null ``vec_id`` is
+    a group's id only when all its members lack one.  Other columns are not used.
+
+    No pair below ``min_cosine`` is ever linked.  A pair above it can be missed
+    only when it lies across a border between cells and differs mostly in the
+    direction across it, by more than ``border_deviations`` standard deviations
+    of what chance has; infinity finds every pair, at the cost of many more
+    visits when vectors are long.
     """
-    rows = vectors.select("vec_id", F.when(_has_direction(F.col("embedding")), F.col("embedding")).alias("vector"))
-    distinct = saved(rows.where("vector IS NOT NULL").groupBy("vector").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    has_direction = _has_direction(F.col("embedding"))
+    # Two hashes stand for a vector where rows are joined; rows without direction match none.
+    keys = [F.when(has_direction, F.xxhash64("embedding")).otherwise(F.xxhash64("vec_id")).alias("key"),
+            F.when(has_direction, F.xxhash64(F.lit(1), "embedding")).alias("key2")]
+    distinct = vectors.where(has_direction).groupBy(F.col("embedding").alias("vector")).agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = saved(distinct.select(
+        F.monotonically_increasing_id().alias("node"), "first_id", "copies", F.xxhash64("vector").alias("key"),
+        F.xxhash64(F.lit(1), "vector").alias("key2"), "vector"), "distinct-vectors")
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     centres = _cell_centres(distinct, max(count, 1), width)
-    id_type, vector_type = (distinct.schema[c].dataType.simpleString() for c in ("id", "vector"))
-    members = saved(distinct.mapInArrow(
-        _cells_to_visit(centres, min_cosine),
-        f"cell long, home boolean, id {id_type}, copies long, vector {vector_type}"), "vector-cells")
-    found = saved(deal_into_units(members, "cell", "id", PART_SIZE).mapInArrow(
-        _compare(width, min_cosine), f"id {id_type}, links long, parent {id_type}"), "vector-links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    reached = smallest_reachable(found.select("id", "parent").where("parent IS NOT NULL")).withColumnRenamed("node", "id")
-    classes = distinct.join(links, "id", "left").join(reached, "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
-    out = rows.join(classes, "vector", "left").select(
+    border = _border_width(min_cosine, width, border_deviations)
+    sizes = _cell_sizes(distinct, centres, border)
+    # No parts for a cell with a single vector, which meets none there.
+    parts = np.where(sizes > 1, -(-sizes // PART_SIZE), 0)
+
+    vector_type = distinct.schema["vector"].dataType.simpleString()
+    units = distinct.select("node", "copies", "vector").mapInArrow(
+        _deal(centres, border, parts),
+        f"cell long, low long, high long, part long, home long, visited array<int>, node long, copies long, vector {vector_type}")
+    unit = ["cell", "low", "high"]
+    found = saved(units.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(
+        _compare(len(centres), width, min_cosine), "node long, links long, parent long"), "vector-links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    reached = smallest_reachable(found.select("node", "parent").where("parent IS NOT NULL"))
+    nodes = distinct.drop("vector").join(links, "node", "left").join(reached, "node", "left")
+    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
+    firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = nodes.join(firsts, "component").select(
+        "key", "key2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("grouped"))
+    return vectors.select("vec_id", *keys).join(classes, ["key", "key2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id")
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,3 +36,20 @@ def test_links_equal_brute_force(spark, monkeypatch, part_size):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_copies_across_borders_of_long_vectors(spark):
+    """Vectors without clusters lie near many borders."""
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(300, 64))
+    rows = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
+    vectors = {i: [float(x) for x in v] for i, v in enumerate(rows)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_duplicate_vectors(table).collect()} == expected_rows(vectors)
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.01]), (7, [0.0, 1.0]), (7, [-1.0, 0.0]), (8, [0.0, 2.0]), (None, None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, 1, None, True), (None, 1, None, True), (7, 1, 7, True), (7, 0, 7, True), (8, 1, 7, False), (None, 0, None, True)], key=str)
