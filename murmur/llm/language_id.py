@@ -134,9 +134,10 @@ class WordScorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
-        words = LETTERS.findall(text.lower()) if text else []
-        if not words:
+        # Signs such as a raised 2 count as parts of words but are no letters.
+        if not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
+        words = LETTERS.findall(text.lower())
         total = np.zeros(len(self.model.languages))
         for first in range(0, len(words), WORDS_AT_ONCE):
             if len(self) > len(self.model.words) + REMEMBERED:

@@ -19,7 +19,7 @@ def test_unknown_words_fall_back_to_letter_sequences(spark):
     rows = [("the thing with thorough thoughts", "en"), ("sich schon schnell schlafen", "de"), (None, "en"), ("no label", None)]
     model = fit(spark.createDataFrame(rows, "text string, lang string"))
     assert model.languages == ["de", "en"]
-    texts = ["thoth", "schosch", "", None, "12 !?", "THE", "sich " * 100_000]
+    texts = ["thoth", "schosch", "", None, "12 !? 5²", "THE", "sich " * 100_000]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id int, text string, score double")
     found = {r.doc_id: r.found.asDict() for r in docs.select("doc_id", identify(docs.text, model).alias("found")).collect()}
     assert [found[i]["lang_pred"] for i in range(len(texts))] == ["en", "de", "und", "und", "und", "en", "de"]
