@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.lookup import column_ref, sql_in
+from murmur.operators.trends import utc_day
 
 LABEL = "PolarityScore"
 
@@ -109,3 +110,47 @@ def top_lexicon_words_by_label(scored: DataFrame, lexicon: DataFrame, n: int = 2
     w = Window.partitionBy(LABEL).orderBy(F.col("occurrences").desc(), F.col("word").asc())
     ranked = matched.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select(LABEL, "rank", "word", "occurrences", "valence")
+
+
+def hourly_word_counts(scored: DataFrame, text_col: str = "CleanedTweets") -> DataFrame:
+    """Per day, hour (UTC) and word: the labelled messages, and the negative ones, that count for it.
+
+    Words are those of negative messages, each once per message.  The rows
+    whose ``word`` is null count all messages of the hour, so that one pass
+    over the messages gives both.
+    """
+    negative = F.col(LABEL) == "Negative"
+    words = F.when(negative, F.array_distinct(_words(text_col))).otherwise(F.array().cast("array<string>"))
+    items = scored.select(
+        utc_day("Time").alias("day"), F.window("Time", "1 hour")["start"].alias("hour"), LABEL,
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), words)).alias("word"))
+    return items.groupBy("day", "hour", "word").agg(
+        F.count(LABEL).alias("messages"), F.count(F.when(negative, 1)).alias("negative"))
+
+
+def words_of_negative_hours(counts: DataFrame, n: int = 10) -> DataFrame:
+    """Per day: the hour with the largest surplus of negative messages, and the ``n`` words that set it apart.
+
+    ``counts`` comes from :func:`hourly_word_counts`.  A surplus is what exceeds
+    the share of the whole day.  Within a day it is compared times the day's
+    total, in whole numbers, so equal surpluses tie exactly.
+    """
+
+    def surplus(part: str, day_total: str, whole: str, day_part: str) -> Column:
+        a, b, c, d = (F.col(x).cast("decimal(18,0)") for x in (part, day_total, whole, day_part))
+        return a * b - c * d
+
+    day = Window.partitionBy("day")
+    hours = counts.where("word IS NULL AND messages > 0").select(
+        "day", F.col("hour").alias("hour_start"), "messages", "negative",
+        F.sum("messages").over(day).alias("day_messages"), F.sum("negative").over(day).alias("day_negative"))
+    worst = day.orderBy(surplus("negative", "day_messages", "messages", "day_negative").desc(), "hour_start")
+    hours = hours.withColumn("place", F.row_number().over(worst)).where("place = 1").drop("place", "day_messages")
+
+    words = counts.where("word IS NOT NULL").select("day", "hour", "word", F.col("negative").alias("n")).join(hours, "day")
+    words = words.groupBy("day", "hour_start", "messages", "negative", "day_negative", "word").agg(
+        F.coalesce(F.sum(F.when(F.col("hour") == F.col("hour_start"), F.col("n"))), F.lit(0)).alias("word_in_hour"),
+        F.sum("n").alias("word_in_day"))
+    words = words.withColumn("surplus", surplus("word_in_hour", "day_negative", "negative", "word_in_day")).where("surplus > 0")
+    ranked = words.withColumn("rank", F.row_number().over(day.orderBy(F.desc("surplus"), "word"))).where(F.col("rank") <= n)
+    return ranked.select("day", "rank", "hour_start", "messages", "negative", "word", "word_in_hour", "word_in_day")

@@ -21,6 +21,7 @@ from murmur.plans.common import (
     scoring_words,
     table,
 )
+from murmur.session import work_path
 
 ID = ["topic", "partition", "offset"]
 
@@ -193,6 +194,18 @@ def top_lexicon_words_by_label(spark: SparkSession, tables_dir: str) -> DataFram
     return VO.top_lexicon_words_by_label(once_per_record(matched), table(spark, tables_dir, "lexicon"))
 
 
+def explain_negative_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the hour with the largest surplus of negative messages and the ten words that set it apart.
+
+    The word counts are written to the shared folder, since they are read
+    twice and would otherwise be scored twice.
+    """
+    rows = once_per_record(scored(spark, tables_dir).select(*ID, "Time", "PolarityScore", "CleanedTweets"))
+    path = work_path(spark, "hourly-word-counts")
+    VO.hourly_word_counts(rows).write.parquet(path)
+    return VO.words_of_negative_hours(spark.read.parquet(path))
+
+
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records whose text cleans to nothing, and the step where it vanished."""
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())

@@ -106,3 +106,10 @@ def test_processing_time_is_one_value_per_batch(spark):
     assert start - dt.timedelta(seconds=1) <= t <= end + dt.timedelta(seconds=1)
     fixed = {r.Time for r in stamp_time(df, "timestamp").select("Time").collect()}
     assert fixed == {r[5] for r in ROWS}
+
+
+def test_decode_keeps_every_row_and_replaces_invalid_bytes(spark):
+    got = [tuple(r) for r in R.decode_records(spark.createDataFrame(ROWS, FEED_SCHEMA)).collect()]
+    want = [(topic, partition, offset, *(None if b is None else b.decode("utf-8", "replace") for b in (key, value)))
+            for key, value, topic, partition, offset, _, _ in ROWS]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

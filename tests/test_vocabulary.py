@@ -1,6 +1,7 @@
 """Vocabulary summaries checked against brute-force counts over per-record outputs."""
 
 import collections
+import datetime as dt
 import os
 
 import pytest
@@ -71,3 +72,37 @@ def test_hourly_author_activity_adds_up_to_author_totals(spark, tables):
         acc[2] += r.negative
     totals = {r.author: [r.messages, r.positive, r.negative] for r in sentiment.author_label_counts(spark, tables).collect()}
     assert dict(hourly) == totals
+
+
+def test_words_of_negative_hours(spark, tables, per_record):
+    rows = {(r.topic, r.partition, r.offset): r for r in per_record if r.PolarityScore is not None}.values()
+    days = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in rows:
+        hour = r.Time.replace(minute=0, second=0, microsecond=0)
+        days[hour.date()][hour].append((r.PolarityScore == "Negative", set(r.CleanedTweets.split())))
+    want = set()
+    for day, hours in days.items():
+        everything = [m for messages in hours.values() for m in messages]
+        negative = sum(bad for bad, _ in everything)
+        hour = min(hours, key=lambda h: (len(hours[h]) * negative - sum(bad for bad, _ in hours[h]) * len(everything), h))
+        bad_then = [words for bad, words in hours[hour] if bad]
+        then = collections.Counter(w for words in bad_then for w in words)
+        all_day = collections.Counter(w for bad, words in everything if bad for w in words)
+        surplus = {w: n * negative - len(bad_then) * all_day[w] for w, n in then.items()}
+        ranked = sorted((w for w in surplus if surplus[w] > 0), key=lambda w: (-surplus[w], w))[:10]
+        want |= {(day, i, hour, len(hours[hour]), len(bad_then), w, then[w], all_day[w]) for i, w in enumerate(ranked, 1)}
+    assert len(want) > 10
+    assert {tuple(r) for r in sentiment.explain_negative_hours(spark, tables).collect()} == want
+
+
+def test_empty_after_cleaning(spark, tables, per_record):
+    want = {(r.topic, r.partition, r.offset, r.value == b"") for r in per_record if r.value is not None and r.CleanedTweets == ""}
+    got = [(r.topic, r.partition, r.offset, r.stage == "empty_value") for r in sentiment.empty_after_cleaning(spark, tables).collect()]
+    assert want and sorted(got) == sorted(want)
+
+
+def test_chart_series_keeps_one_pair_for_each_label_and_window(spark, tables, per_record):
+    counts = collections.Counter(
+        (r.PolarityScore, (r.Time - dt.datetime(2025, 1, 1)) // dt.timedelta(minutes=5)) for r in per_record if r.PolarityScore)
+    want = collections.Counter((label, n) for (label, _), n in counts.items())
+    assert collections.Counter(map(tuple, sentiment.chart_series(spark, tables).collect())) == want
