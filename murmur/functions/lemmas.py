@@ -7,11 +7,16 @@ list wins, ties going to the alphabetically first; a token with no candidate
 in the list is kept unchanged.
 
 The noun list and irregular forms are inlined as SQL literals
-(:mod:`murmur.functions.lookup`), so lemmatizing is a projection.
+(:mod:`murmur.functions.lookup`), or held by the tasks when they are too large
+for that, so lemmatizing is a projection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +37,8 @@ NOUN_SUFFIX_RULES = (
     ("ies", "y"),
 )
 
+# Lemmas that a task remembers.
+REMEMBERED = 100_000
 # Separator of several base forms inside one lookup value.
 _SEP = "\u0001"
 
@@ -60,13 +67,34 @@ def lemma_sql(t: str, words: WordTables) -> str:
     return f"coalesce({shortest}, {t})"
 
 
+def noun_lemma(token: str, words: WordTables) -> str:
+    """The lemma of one token, by the same rules as :func:`lemma_sql`."""
+    others = words.noun_exceptions.get(token) or [
+        token[:len(token) - len(s)] + base for s, base in NOUN_SUFFIX_RULES if token.endswith(s)]
+    return min((c for c in (token, *others) if c in words.nouns), key=lambda c: (len(c), c), default=token)
+
+
+def _lemmas_in_tasks(tokens: Column, words: WordTables) -> Column:
+    @F.arrow_udf("array<string>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lemma = lru_cache(REMEMBERED)(lambda token: noun_lemma(token, words))
+        for batch in batches:
+            yield pa.array([None if row is None else list(map(lemma, row)) for row in batch.to_pylist()], pa.list_(pa.string()))
+
+    return found(tokens)
+
+
 def lemmatize(tokens_col: str, words: WordTables) -> Column:
     """Lemmas of an array column of tokens, one per token, in order; null stays null."""
+    if not words.inlined:
+        return _lemmas_in_tasks(F.col(column_ref(tokens_col)), words)
     return F.expr(f"transform({column_ref(tokens_col)}, t -> {lemma_sql('t', words)})")
 
 
 def lemma_of(token_col: str, words: WordTables) -> Column:
-    """Lemma of a string column."""
+    """Lemma of a string column without nulls."""
+    if not words.inlined:
+        return _lemmas_in_tasks(F.array(F.col(column_ref(token_col))), words)[0]
     return F.expr(lemma_sql(column_ref(token_col), words))
 
 

@@ -11,19 +11,26 @@ gateway, which costs one round trip per word.
   (the same seeded XXH64 that Spark's ``xxhash64`` computes); a lookup picks
   its bucket by index and searches only a few entries.  An ``IN`` test guards
   it, so absent keys cost one hash probe.
+
+Expressions that hold more than ``MAX_INLINE_WORDS`` words take long to plan.
+Larger tables go to the tasks with the code of an Arrow function instead, which
+looks up a batch of texts at a time; results are the same.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Target number of entries searched per lookup.
 ENTRIES_PER_BUCKET = 32
+# Largest word table inlined into expressions, a few times the size of common lexicons and noun lists.
+MAX_INLINE_WORDS = 30_000
 _SEED = 42
 
 
@@ -75,6 +82,20 @@ def lookup(key: Column, table: Mapping[str, object], value_type: str) -> Column:
     return F.get(F.expr(literal), bucket)[key].cast(value_type)
 
 
+def listed(words_col: str, values: Collection[str]) -> Column:
+    """The entries of an array column of strings that are among ``values``, in order."""
+    if len(values) <= MAX_INLINE_WORDS:
+        return F.expr(f"filter({column_ref(words_col)}, t -> {sql_in('t', values)})")
+
+    @F.arrow_udf("array<string>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = frozenset(values)
+        for batch in batches:
+            yield pa.array([None if row is None else [w for w in row if w in known] for row in batch.to_pylist()], pa.list_(pa.string()))
+
+    return found(F.col(column_ref(words_col)))
+
+
 def column_ref(name: str) -> str:
     """A backquoted column reference for SQL text."""
     return "`" + name.replace("`", "``") + "`"

@@ -22,10 +22,11 @@ label threshold at zero is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,6 +95,24 @@ def token_kinds(tokens_col: str, words: WordTables) -> Column:
     return F.expr(token_kinds_sql(column_ref(tokens_col), words))
 
 
+def _kinds_in_tasks(lemmas: Column, words: WordTables, c: ScoringConstants) -> Column:
+    """As :func:`token_kinds`, with the valence ``v`` in units, for word tables held by the tasks."""
+
+    @F.arrow_udf("array<struct<lex:boolean,kind:int,v:bigint>>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kinds = {w: code for code, members in ((NEGATOR, words.negators), (DAMPENER, words.dampeners), (BOOSTER, words.boosters)) for w in members}
+        item = pa.struct([("lex", pa.bool_()), ("kind", pa.int32()), ("v", pa.int64())])
+
+        def info(lemma: str) -> dict:
+            valence = words.lexicon.get(lemma)
+            return {"lex": valence is not None, "kind": kinds.get(lemma, PLAIN), "v": None if valence is None else int(valence * c.unit)}
+
+        for batch in batches:
+            yield pa.array([None if row is None else list(map(info, row)) for row in batch.to_pylist()], pa.list_(item))
+
+    return found(lemmas)
+
+
 def scores_from_kinds(
     kinds: Column,
     words: WordTables | None,
@@ -202,6 +221,8 @@ def scores_from_kinds(
 
 def valence_scores(tokens_col: str, words: WordTables, c: ScoringConstants = DEFAULT_CONSTANTS) -> Column:
     """struct(neg, neu, pos, compound) of an array column of lemmas (or tokens, with a token vocabulary)."""
+    if not words.inlined:
+        return scores_from_kinds(_kinds_in_tasks(F.col(column_ref(tokens_col)), words, c), None, c, lambda x: x["v"])
     return scores_from_kinds(token_kinds(tokens_col, words), words, c)
 
 

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions.lookup import sql_in
+from murmur.functions.lookup import listed
 
 TEXT = "CleanedTweets"
 def polarity_pipeline(num_features: int = 1 << 16, reg_param: float = 0.1, max_iter: int = 30) -> Pipeline:
@@ -95,15 +95,13 @@ def learn_word_valences(
     polarity of those messages (Positive +1, Negative -1, Neutral 0, with
     ``prior`` pseudo-messages at 0), scaled to the lexicon's range.
     """
-    words = sorted(lexicon_words)
     polarity = (
         F.when(F.col("consensus") == "Positive", 1).when(F.col("consensus") == "Negative", -1).otherwise(0)
     )
     per_msg = labelled.where(F.col(TEXT).isNotNull() & F.col("consensus").isNotNull()).select(
-        polarity.alias("y"),
-        F.explode(F.array_distinct(F.filter(F.split(TEXT, " "), lambda w: w != ""))).alias("word"),
-    )
-    unknown = per_msg.where(F.expr("NOT " + sql_in("word", words)))
+        polarity.alias("y"), F.filter(F.split(TEXT, " "), lambda w: w != "").alias("words"))
+    # Each word once per message.
+    unknown = per_msg.select("y", F.explode(F.array_except("words", listed("words", lexicon_words))).alias("word"))
     stats = unknown.groupBy("word").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("y") == 1, 1)).alias("positive"),

@@ -3,9 +3,10 @@
 The default (inline) form inlines the fixed-size word tables as hash-set and
 bucketed-map literals, so scoring is a projection: no shuffle, no state, the
 same plan on batches and streams, and each label depends on its own row only.
+Word tables too large to inline are held by the tasks, with the same results.
 
-The join form (:func:`score_with_joins`) handles word tables too large to
-inline: tokens are exploded with their position, looked up with joins against
+The join form (:func:`score_with_joins`) handles word tables too large for a
+task's memory: tokens are exploded with their position, looked up with joins against
 a per-word table, and regrouped by row, at the cost of two shuffles.
 """
 
@@ -84,7 +85,11 @@ def with_scores(
     """
     tokens = "_score_tokens"
     out = df.withColumn(tokens, T.split_fused_words(F.col(text_col)))
-    out = out.withColumn("scores", V.valence_scores(tokens, token_words(df.sparkSession, words), constants)).drop(tokens)
+    if words.inlined:
+        by_token = token_words(df.sparkSession, words)
+    else:
+        out, by_token = out.withColumn(tokens, L.lemmatize(tokens, words)), words
+    out = out.withColumn("scores", V.valence_scores(tokens, by_token, constants)).drop(tokens)
     if keep_lemmas:
         out = add_lemmas(out, words, text_col)
     out = out.withColumn("Compound", F.col("scores.compound")).withColumn(
@@ -137,7 +142,7 @@ def lexicon_sum_scorer(lexicon: dict, at_zero: str = "Positive") -> Callable[[st
 
 
 # ---------------------------------------------------------------------------
-# Join form, for word tables too large to inline.
+# Join form, for word tables too large for tasks to hold.
 
 
 def word_info_table(tokens: DataFrame, nouns: DataFrame, noun_exceptions: DataFrame, lexicon: DataFrame,
@@ -189,7 +194,7 @@ def score_with_joins(df: DataFrame, row_id: list[str], nouns: DataFrame, noun_ex
                      lexicon: DataFrame, modifiers: DataFrame, text_col: str = "CleanedTweets") -> DataFrame:
     """The same ``Lemmas``, ``scores``, ``Compound`` and ``PolarityScore`` as :func:`with_scores`, computed with joins.
 
-    For word tables too large to inline.  ``row_id`` must identify the text:
+    For word tables too large for tasks to hold.  ``row_id`` must identify the text:
     rows sharing it (copies) must share the text, which is scored once.
     Texts are exploded into positioned tokens, joined to the per-word table
     and regrouped by ``row_id``; the ordered array then goes through the same

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions.lookup import column_ref, sql_in
+from murmur.functions.lookup import listed
 from murmur.operators.trends import utc_day
 
 LABEL = "PolarityScore"
@@ -68,12 +68,12 @@ def vocabulary_lemmas(tokens: DataFrame, lemma_fn, tokens_col: str = "Tokens") -
 
 def lexicon_lemmas(lemmas_col: str, lexicon_words) -> Column:
     """The lemmas of an array column that are lexicon words, in order."""
-    return F.expr(f"filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)})")
+    return listed(lemmas_col, lexicon_words)
 
 
 def lemma_match_counts(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
     """Per row: ``n`` lemmas and ``m`` lemmas that are lexicon words (rows without lemmas dropped)."""
-    matched = F.expr(f"size(filter({column_ref(lemmas_col)}, t -> {sql_in('t', lexicon_words)}))")
+    matched = F.size(listed(lemmas_col, lexicon_words))
     return lemmatized.where(F.col(lemmas_col).isNotNull()).withColumn("n", F.size(lemmas_col)).withColumn("m", matched)
 
 

@@ -2,7 +2,7 @@
 
 A plan takes a session and the folder holding the tables (``<name>.parquet``)
 and returns a DataFrame.  The word tables are small; they are read once per
-folder and session and inlined into expressions.
+folder and session.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from murmur.operators.preprocess import preprocess
 from murmur.operators.records import RECORD_ID
 from murmur.operators.scoring import score_with_joins, token_words, with_scores
 from murmur.sources.feed import read_feed_table, spread
-from murmur.sources.words import MAX_INLINE_WORDS, WordTables, WordTableTooLarge
+from murmur.sources.words import MAX_WORDS, WordTables, WordTableTooLarge
 
 _WORDS: dict[tuple[int, str], WordTables] = {}
-# Largest word table the plans inline; above it they score with joins.
-INLINE_LIMIT = MAX_INLINE_WORDS
+# Largest word table that the plans load; above it they score with joins.
+WORD_LIMIT = MAX_WORDS
 SCORING_TABLES = ("nouns", "noun_exceptions", "lexicon", "modifiers")
 
 
@@ -28,17 +28,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def words(spark: SparkSession, tables_dir: str) -> WordTables:
     """The folder's word tables, loaded once per session; the token vocabulary is built with them.
 
-    When a scoring table is too large to inline, only the stop words are
-    loaded and :func:`inline_scoring` is false: scoring then uses joins.
+    When a scoring table is too large to load, only the stop words are
+    loaded and :func:`words_loaded` is false: scoring then uses joins.
     """
-    key = (id(spark), tables_dir, INLINE_LIMIT)
+    key = (id(spark), tables_dir, WORD_LIMIT)
     if key not in _WORDS:
         frames = {n: table(spark, tables_dir, n) for n in ("stop_words", *SCORING_TABLES)}
         try:
-            loaded = WordTables.from_frames(**frames, limit=INLINE_LIMIT)
-            token_words(spark, loaded)
+            loaded = WordTables.from_frames(**frames, limit=WORD_LIMIT)
+            if loaded.inlined:
+                token_words(spark, loaded)
         except WordTableTooLarge:
-            loaded = WordTables.from_frames(stop_words=frames["stop_words"], limit=MAX_INLINE_WORDS)
+            loaded = WordTables.from_frames(stop_words=frames["stop_words"], limit=MAX_WORDS)
             _JOIN_SCORING.add(key)
         _WORDS[key] = loaded
     return _WORDS[key]
@@ -47,16 +48,16 @@ def words(spark: SparkSession, tables_dir: str) -> WordTables:
 _JOIN_SCORING: set = set()
 
 
-def inline_scoring(spark: SparkSession, tables_dir: str) -> bool:
-    """Whether the scoring tables are small enough to inline into expressions."""
+def words_loaded(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether the scoring tables are small enough for tasks to hold."""
     words(spark, tables_dir)
-    return (id(spark), tables_dir, INLINE_LIMIT) not in _JOIN_SCORING
+    return (id(spark), tables_dir, WORD_LIMIT) not in _JOIN_SCORING
 
 
 def scoring_words(spark: SparkSession, tables_dir: str) -> WordTables:
-    """All word tables, for plans that need them inlined; refused when they are too large."""
-    if not inline_scoring(spark, tables_dir):
-        raise WordTableTooLarge("this plan needs word tables small enough to inline")
+    """All word tables, for plans that have no join form; refused when they are too large."""
+    if not words_loaded(spark, tables_dir):
+        raise WordTableTooLarge("this plan needs word tables small enough for tasks to hold")
     return words(spark, tables_dir)
 
 
@@ -109,10 +110,10 @@ def scored_full(spark: SparkSession, tables_dir: str, recs: DataFrame | None = N
                 keep_lemmas: bool = False, keep_scores: bool = False) -> DataFrame:
     """As :func:`scored`, with ``Compound`` (and optionally ``Lemmas`` and ``scores``).
 
-    With scoring tables too large to inline, the same columns come from the
+    With scoring tables too large to load, the same columns come from the
     join form.
     """
-    if not inline_scoring(spark, tables_dir):
+    if not words_loaded(spark, tables_dir):
         extra = [name for name, wanted in (("scores", keep_scores), ("Lemmas", keep_lemmas)) if wanted]
         return _scored_with_joins(spark, tables_dir, recs, keep, extra)
     return with_scores(

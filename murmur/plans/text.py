@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import lemmas as L
 from murmur.functions import text as T
-from murmur.plans.common import inline_scoring, preprocessed, records, scored_full, scoring_words, words
+from murmur.plans.common import preprocessed, records, scored_full, scoring_words, words, words_loaded
 
 ID = ["topic", "partition", "offset"]
 
@@ -70,7 +70,7 @@ def split_fused_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lemmas: the noun lemma of each token."""
-    if not inline_scoring(spark, tables_dir):
+    if not words_loaded(spark, tables_dir):
         return scored_full(spark, tables_dir, keep_lemmas=True).select(*ID, "Lemmas")
     toks = preprocessed(spark, tables_dir).select(*ID, T.split_fused_words(F.col("CleanedTweets")).alias("Tokens"))
     return toks.select(*ID, L.lemmatize("Tokens", scoring_words(spark, tables_dir)).alias("Lemmas"))

@@ -1,9 +1,9 @@
 """Word lists the cleaning and scoring need: stop words, nouns, lexicon, modifiers.
 
 They are small reference tables of fixed size (a few thousand rows), so the
-scorer inlines them into its expressions as hash-set literals.  Each is read
-with only the columns needed, and refused above a row bound:
-a table that large must be scored with the join form instead
+scorer inlines them into its expressions as hash-set literals; larger ones are
+held by each task.  Each is read with only the columns needed, and refused
+above a row bound: a table that large must be scored with the join form instead
 (:func:`murmur.operators.scoring.score_with_joins`).  The bound is checked
 with a ``limit``, so an oversized table is refused after reading at most one
 row more than the bound.
@@ -18,9 +18,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest word table inlined into expressions, a few times the size of common
-# lexicons and noun lists; above it the join form is used.
-MAX_INLINE_WORDS = 30_000
+from murmur.functions import lookup
+
+# Largest word table that tasks hold in memory (tens of megabytes); above it the join form is used.
+MAX_WORDS = 500_000
 
 
 class WordTableTooLarge(ValueError):
@@ -31,13 +32,13 @@ def _bounded_collect(df: DataFrame, name: str, limit: int) -> list:
     """Collect a small table, refusing it (without reading it all) when it has more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise WordTableTooLarge(f"{name} has more than {limit} rows, too many to inline")
+        raise WordTableTooLarge(f"{name} has more than {limit} rows, too many for tasks to hold")
     return rows
 
 
 @dataclass(frozen=True)
 class WordTables:
-    """The word lists as plain Python values, ready to inline."""
+    """The word lists as plain Python values."""
 
     stop_words: frozenset[str] = frozenset()
     nouns: frozenset[str] = frozenset()
@@ -50,6 +51,12 @@ class WordTables:
     def __hash__(self) -> int:
         return id(self)
 
+    @property
+    def inlined(self) -> bool:
+        """Whether the scoring lists are small enough to be written into expressions."""
+        lists = (self.nouns, self.noun_exceptions, self.lexicon, self.boosters, self.dampeners, self.negators)
+        return max(map(len, lists)) <= lookup.MAX_INLINE_WORDS
+
     @classmethod
     def from_frames(
         cls,
@@ -58,7 +65,7 @@ class WordTables:
         noun_exceptions: DataFrame | None = None,
         lexicon: DataFrame | None = None,
         modifiers: DataFrame | None = None,
-        limit: int = MAX_INLINE_WORDS,
+        limit: int = MAX_WORDS,
     ) -> WordTables:
         queries = {}
         if stop_words is not None:

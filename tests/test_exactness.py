@@ -5,13 +5,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.functions import lookup
 from murmur.functions import text as T
 from murmur.operators.annotations import normalise_label
 from murmur.operators.records import offset_range_filter
 from murmur.operators.scoring import lexicon_sum_scorer
 from murmur.operators.trends import label_trend_by_partition
 from murmur.operators.vocabulary import lexicon_coverage
-from murmur.plans import common, jobs, sentiment
+from murmur.plans import common, jobs, judgements, sentiment, text
 from murmur.plans.common import records
 from murmur.session import work_path
 from murmur.sources.scored_csv import SCORED_SCHEMA, read_scored_csv, write_scored_csv
@@ -89,11 +90,29 @@ def test_scoring_stream_with_a_scorer_of_ones_own(spark, small_tables):
     assert found.count() == records(spark, small_tables).count()
 
 
-@pytest.mark.parametrize("plan", [sentiment.valence_scores, sentiment.polarity_label, sentiment.sentiment_counts_end_to_end])
+@pytest.mark.parametrize("plan", [
+    sentiment.valence_scores, sentiment.sentiment_counts_end_to_end, sentiment.vocabulary_lemmas, sentiment.lexicon_coverage,
+    sentiment.top_lexicon_words_by_label, sentiment.stop_word_label_changes, sentiment.custom_scorer, text.lemmatize,
+    judgements.learn_word_valences, jobs.score_feed_stream, jobs.running_counts])
 def test_results_do_not_depend_on_the_size_of_word_tables(spark, small_tables, monkeypatch, plan):
     def rows():
         return sorted(map(str, plan(spark, small_tables).collect()))
 
     inlined = rows()
-    monkeypatch.setattr(common, "INLINE_LIMIT", 100)
+    monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 100)
     assert rows() == inlined
+
+
+def test_every_stored_record_is_read_once_as_it_is(spark, small_tables):
+    read, stored = jobs.read_feed_records(spark, small_tables), spark.read.parquet(f"{small_tables}/feed_records.parquet")
+    assert read.columns == stored.columns
+    assert read.exceptAll(stored).isEmpty() and stored.exceptAll(read).isEmpty()
+
+
+def test_learned_labels_cover_the_messages_of_every_window(spark, small_tables):
+    def totals(counts):
+        return {tuple(r) for r in counts.groupBy("window.start").agg(F.sum("count")).collect()}
+
+    learned = judgements.learned_label_counts(spark, small_tables).cache()
+    assert {r[0] for r in learned.select("PolarityScore").distinct().collect()} == {"Positive", "Negative"}
+    assert totals(learned) == totals(sentiment.sentiment_counts_end_to_end(spark, small_tables))
