@@ -19,7 +19,7 @@ def expected_rows(vectors):
     return {(i, links.get(i, 0), component[i], component[i] == i) for i in vectors}
 
 
-@pytest.mark.parametrize("part_size", [16, 1024])
+@pytest.mark.parametrize("part_size", [16, 64, 1024])
 def test_links_equal_brute_force(spark, monkeypatch, part_size):
     """Loose clusters leave many pairs near the threshold and across cell borders."""
     monkeypatch.setattr("murmur.llm.embedding_dedup.PART_SIZE", part_size)
@@ -38,8 +38,9 @@ def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
-def test_copies_across_borders_of_long_vectors(spark):
+def test_copies_across_borders_of_long_vectors(spark, monkeypatch):
     """Vectors without clusters lie near many borders."""
+    monkeypatch.setattr("murmur.llm.embedding_dedup.PART_SIZE", 32)
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 64))
     rows = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2])
@@ -48,6 +49,17 @@ def test_copies_across_borders_of_long_vectors(spark):
     assert {tuple(r) for r in near_duplicate_vectors(table).collect()} == expected_rows(vectors)
 
 
+def test_long_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    """Linked vectors then differ mostly across the borders; one longer vector changes nothing."""
+    monkeypatch.setattr("murmur.llm.embedding_dedup.PART_SIZE", 32)
+    rng = np.random.default_rng(3)
+    rows = np.concatenate([rng.normal(size=(600, 4)), np.zeros((600, 60))], axis=1) + rng.normal(size=(600, 64)) * 0.01
+    vectors = {i: [float(x) for x in v] for i, v in enumerate(rows)} | {600: [0.0] * 299 + [1.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    padded = {i: v + [0.0] * (300 - len(v)) for i, v in vectors.items()}
+    assert {tuple(r) for r in near_duplicate_vectors(table).collect()} == expected_rows(padded)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(None, [1.0, 0.0]), (None, [1.0, 0.01]), (7, [0.0, 1.0]), (7, [-1.0, 0.0]), (8, [0.0, 2.0]), (None, None)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
