@@ -127,8 +127,10 @@ class RandomnessLimits:
 
 
 def fit_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> RandomnessLimits:
-    """Set the limits from all candidate strings in ``text`` of ``docs``.
+    """Set the limits from all different candidate strings in ``text`` of ``docs``.
 
+    A string counts once, however often it occurs: copies share a p-value, and
+    would pass for an excess or a lack of random strings.
     Random strings have uniform p-values, ordinary ones small ones.  In each
     band the upper half of the p-values so tells how many random strings there
     are, and the limit is the lowest at which at most ``false_discoveries`` of
@@ -136,7 +138,7 @@ def fit_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) ->
     p-value step is collected.
     """
     tokens = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token"))
+        F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token")).distinct()
     step = F.least(F.floor(_p_value(F.col("token")) * P_STEPS), F.lit(P_STEPS - 1))
     counts = tokens.groupBy(_band(F.length("token")).alias("band"), step.alias("step")).count().collect()
     limits = {}
