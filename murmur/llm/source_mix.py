@@ -97,7 +97,9 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]] | None = None, tok
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0] * token_share
     plan = budgets(leaves, total, weights or {}).join(leaves, levels)
     plan = plan.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
-    plan = saved(plan.select(*levels, "whole", (F.col("budget") - F.col("whole") * F.col("tokens")).alias("rest")), "source-budgets")
+    # A budget of whole epochs can be rounded to just below them.
+    rest = F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))
+    plan = saved(plan.select(*levels, "whole", rest.alias("rest")), "source-budgets")
 
     ordered = sizes.join(plan, levels).withColumn("place", _place(F.col("whole"), seed))
     ordered = ordered.withColumn("slot", F.shiftright("place", 64 - SLOT_BITS))
@@ -109,12 +111,12 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]] | None = None, tok
     within = ordered.join(border, [*levels, "slot"]).withColumn("upto", F.col("before") + F.sum("tokens").over(by_place))
     last = within.groupBy(*levels).agg(
         F.min("slot").alias("border"), F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("last"))
-    plan = saved(plan.join(last, levels).select(*levels, "whole", "border", "last"), "source-plan")
+    plan = saved(plan.join(last, levels, "left").select(*levels, "whole", "border", "last"), "source-plan")
 
     kept = [c for c in docs.columns if c.lower() != "epoch"]
     taken = docs.withColumns(placed).join(plan, levels)
     place = _place(F.col("whole"), seed)
-    once_more = F.coalesce(place <= F.col("last"), F.shiftright(place, 64 - SLOT_BITS) < F.col("border"))
+    once_more = F.coalesce(place <= F.col("last"), F.shiftright(place, 64 - SLOT_BITS) < F.col("border"), F.lit(False))
     epochs = F.col("whole") + once_more.cast("long")
     passes = F.when(epochs > 0, F.sequence(F.lit(0), epochs.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
     return taken.select(*[F.col(f"`{c}`") for c in kept], F.explode(passes).alias("epoch"))

@@ -41,3 +41,10 @@ def test_weights_seed_and_whole_epochs(spark):
     assert sorted(rows) == sorted(mix(docs, {"domain": {"web": 3, "": 0}, "source": {"web2": 0}}, token_share=0.2, seed=1).collect())
     assert len(mix(docs, most_epochs=1, token_share=1).collect()) == 5100
     assert mix(docs.where("false")).collect() == []
+
+
+def test_weights_leave_a_used_up_source_whole(spark):
+    """The budget, divided by the weight and multiplied again, is rounded to less than the source has."""
+    size = next(n for n in range(1, 1000) if n / 0.7 * 0.7 < n)
+    docs = spark.createDataFrame([(i, "word", "en", "web1") for i in range(size)], "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in mix(docs, {"source": {"web1": 0.7}}, most_epochs=1).collect()) == list(range(size))
