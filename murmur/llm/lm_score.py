@@ -31,8 +31,7 @@ WORD_START, TEXT_END = "▁", "</s>"
 END = b"\n"
 # Most frequent words that every task carries.
 FREQUENT_WORDS = 100_000
-# Words that piece probabilities are fitted to, and how often they are fitted.
-FITTING_WORDS = 30_000
+# How often piece probabilities are fitted.
 FITTING_ROUNDS = 3
 # Words counted at a time, so that a task's counts have a bound.
 WORDS_AT_ONCE = 300_000
@@ -132,15 +131,27 @@ def word_counts(docs: DataFrame, training: str) -> DataFrame:
     return rows.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_pieces(words: list[tuple[bytes, int]], pieces: dict[str, float], rounds: int = FITTING_ROUNDS) -> dict[str, float]:
-    """Fit the pieces' probabilities to word counts by expectation and maximisation."""
+def fit_pieces(words: DataFrame, pieces: dict[str, float], rounds: int = FITTING_ROUNDS) -> dict[str, float]:
+    """Fit the pieces' probabilities to all ``words`` (``word`` and its number ``n``) by expectation and maximisation.
+
+    Tasks add up how often they expect each piece; only the totals are collected.
+    """
     for _ in range(rounds):
-        lattice, expected = PieceLattice(pieces), Counter()
-        for word, n in words:
-            lattice.expected_pieces(word, n, expected)
+        lattice = PieceLattice(pieces)
+
+        def expect(batches: Iterator[pa.RecordBatch], lattice: PieceLattice = lattice) -> Iterator[pa.RecordBatch]:
+            expected: Counter = Counter()
+            for batch in batches:
+                for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
+                    lattice.expected_pieces(word, n, expected)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(expected), pa.string()), pa.array(list(expected.values()), pa.float64())], names=["piece", "times"])
+
+        totals = words.select("word", "n").mapInArrow(expect, "piece string, times double").groupBy("piece").agg(F.sum("times").alias("times"))
+        expected = {r["piece"]: r["times"] for r in totals.collect()}
         # Every piece keeps a small share, so that any text can be put together.
         total = sum(expected.values()) + 0.01 * len(pieces)
-        pieces = {p: log((expected[p] + 0.01) / total) for p in pieces}
+        pieces = {p: log((expected.get(p, 0.0) + 0.01) / total) for p in pieces}
     return pieces
 
 
@@ -170,9 +181,8 @@ def score_texts(docs: DataFrame, training: str, pieces: dict[str, float]) -> Dat
     """
     counts = saved(word_counts(docs, training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    # Pieces stand in for words not seen, which are most like those seen least.
-    rare = counts.where("n > 0").orderBy("n", F.xxhash64("word")).limit(FITTING_WORDS).collect()
-    pieces = fit_pieces([(bytes(r.word), 1) for r in rare], pieces)
+    # Pieces stand in for words not seen, so each different word counts once, however frequent.
+    pieces = fit_pieces(counts.where("n > 0").select("word", F.lit(1).alias("n")), pieces)
     scores = saved(counts.withColumn("score", _word_scores(F.col("word"), F.col("n"), pieces, total, distinct)), "word-scores")
     top = scores.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     log_total = log10(total + distinct + 1)

@@ -23,15 +23,24 @@ def test_lattice_sums_over_all_segmentations():
     assert lattice.log_probability(b"a" * 5000) < -5000
 
 
-def test_fitting_raises_the_likelihood_and_keeps_a_distribution():
+def test_fitting_raises_the_likelihood_and_keeps_a_distribution(spark):
     words = [(b"abab", 5), (b"b", 2), (END, 3), ("aé".encode(), 1)]
-    fitted = fit_pieces(words, SMALL)
+    fitted = fit_pieces(spark.createDataFrame(words, "word binary, n long"), SMALL)
     assert isclose(sum(map(exp, fitted.values())), 1)
     total = [sum(n * PieceLattice(p).log_probability(w) for w, n in words) for p in (SMALL, fitted)]
     assert total[1] > total[0]
     assert isclose(sum(map(exp, read_pieces().values())), 1)
 
 
+def test_pieces_are_fitted_to_all_words(spark):
+    """However many rarer words there are, letters of the others count."""
+    once, twice = " ".join(map(str, range(30_000))), " ".join(f"ж{i}" for i in range(3000))
+    rows = [("once", once, True), ("twice", f"{twice} {twice}", True), ("seen letter", "жж", False), ("new letter", "щщ", False)]
+    scores = {r.doc_id: r.score for r in score_texts(
+        spark.createDataFrame(rows, "doc_id string, text string, learn boolean"), "learn", read_pieces()).collect()}
+    assert scores["seen letter"] > scores["new letter"] + 2
+
+
 def test_scores_equal_brute_force(spark, monkeypatch):
     texts = [("The cat sat\n on the mat", True), ("the DOG sat", True), ("a new\x1cword the", False), (None, True), ("", False), ("z" * 3000, False)]
     docs = spark.createDataFrame([(i % 5, t, learn, 0) for i, (t, learn) in enumerate(texts)], "doc_id long, text string, learn boolean, score int")
