@@ -17,6 +17,19 @@ def test_every_rule_is_recognised_and_clean_text_is_not(spark):
     assert [found[len(texts) + i] for i in range(len(odd))] == [[], [], [], ["Apache-2.0"], ["MIT"], ["MIT", "CC-BY-NC-4.0"], ["MIT"]]
 
 
+def test_names_notices_and_reserved_rights(spark):
+    bsd = " ".join(SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    endorse = SENTENCES["bsd-endorse"].replace("the copyright holder", "Google Inc.")
+    gpl2 = ("GNU Bash is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+            "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    expected = {
+        f"Copyright 2008, Google Inc. All rights reserved.\n\n{bsd} {endorse}": ["BSD-3-Clause"], gpl2: ["GPL-2.0-or-later"],
+        "Some text.\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"], "This project is licensed under the MIT License.": ["MIT"],
+        "Available under GPLv3 or later.": ["GPL-3.0-or-later"], "This project is not licensed under the MIT License.": []}
+    rows = spark.createDataFrame([(t,) for t in expected], "text string")
+    assert {r.text: r.found for r in rows.select("text", licences(licence_sentences(F.col("text"))).alias("found")).collect()} == expected
+
+
 def test_every_known_sentence_would_be_looked_at():
     telling = re.compile(TELLING)
     assert all(any(telling.search(SENTENCES[i]) for i in ids) for ids, _ in RULES)
