@@ -170,3 +170,8 @@ def split_fused_words(cleaned: Column | str) -> Column:
 def mentions(text: Column | str) -> Column:
     """Handles mentioned in raw text: ``@`` plus word characters, lower-cased."""
     return F.transform(F.regexp_extract_all(_col(text), F.lit(r"@(\w+)"), 1), lambda h: F.lower(h))
+
+
+def lower_ascii(text: Column | str) -> Column:
+    """A-Z in lower case; other letters stay as they are."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for window alignment, AQE for partition
 # coalescing and skew handling at run time, and runtime Bloom filters so the
@@ -65,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`shared_dir` for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a table under :func:`shared_dir` and read again.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs no more than its own tasks, and nothing is worked out twice.
+    """
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
