@@ -10,6 +10,7 @@ from murmur.functions import text as T
 from murmur.operators import audience as A
 from murmur.operators import records as R
 from murmur.operators import scoring as S
+from murmur.operators import themes as TH
 from murmur.operators import trends as TR
 from murmur.operators import vocabulary as VO
 from murmur.plans.common import (
@@ -21,7 +22,7 @@ from murmur.plans.common import (
     scoring_words,
     table,
 )
-from murmur.session import work_path
+from murmur.session import saved, work_path
 
 ID = ["topic", "partition", "offset"]
 
@@ -206,6 +207,14 @@ def explain_negative_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VO.words_of_negative_hours(spark.read.parquet(path))
 
 
+def sentiment_by_theme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the themes people write about, learned from their words, and how positive messages about each are."""
+    rows = scored(spark, tables_dir, keep=[*ID, "key"]).select(*ID, T.decode_utf8("key").alias("author"), "Time", "PolarityScore", "CleanedTweets")
+    # Read twice: to learn the themes, and to count by them.
+    rows = saved(once_per_record(rows), "labelled-words")
+    return TH.sentiment_by_theme(rows, TH.learn_themes(rows))
+
+
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records whose text cleans to nothing, and the step where it vanished."""
     recs = records(spark, tables_dir).where(F.col("value").isNotNull())
