@@ -7,8 +7,9 @@ its way to the root, without reading any other row.
 
 The tree is stored as rows linked to their parents.  A stored row covers
 ``STRETCH`` levels of the tree: it holds the siblings met on the way up through
-them.  A recursive query climbs from all leaves at once, so it takes one join
-for every ``STRETCH`` levels.
+them.  The leaves' own rows hold the lowest levels; a recursive query climbs on
+from all leaves at once, with one join for every ``STRETCH`` levels.  The rows
+joined there are so few that Spark sends them to every task.
 """
 
 from __future__ import annotations
@@ -22,19 +23,22 @@ from pyspark.sql import functions as F
 from murmur.llm.storage import saved
 
 # Tree levels that a stored row spans; 2 ** STRETCH nodes are hashed at a time.
-STRETCH = 6
-RUN = 1 << STRETCH
+STRETCH = 9
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-CLIMB = """
+# One step up: the hash that a row's siblings lead to, and those siblings one after the other.
+FOLDED = "aggregate({row}.siblings, {hash}, (f, s) -> unhex(sha2(lower(concat_ws('', hex(s.before), hex(f), hex(s.after))), 256)))"
+PASSED = "aggregate({row}.siblings, {proof}, (p, s) -> concat(p, coalesce(s.before, s.after, X'')))"
+CLIMB = f"""
 WITH RECURSIVE climb (key, leaf, claimed, tree, folded, proof, next) AS (
-  SELECT key, leaf, claimed, tree, claimed, X'', next FROM {leaves}
+  SELECT l.key, l.leaf, l.claimed, l.tree,
+         coalesce({FOLDED.format(row="n", hash="l.claimed")}, l.claimed), coalesce({PASSED.format(row="n", proof="X''")}, X''),
+         CASE WHEN n.node IS NULL THEN l.next ELSE n.parent END
+  FROM {{leaves}} l LEFT JOIN {{lowest}} n ON n.node = l.next
   UNION ALL
   SELECT c.key, c.leaf, c.claimed, c.tree,
-         aggregate(n.siblings, c.folded, (f, s) -> unhex(sha2(lower(concat_ws('', hex(s.before), hex(f), hex(s.after))), 256))),
-         aggregate(n.siblings, c.proof, (p, s) -> concat(p, coalesce(s.before, s.after, X''))),
-         n.parent
-  FROM climb c JOIN {nodes} n ON n.node = c.next
+         {FOLDED.format(row="n", hash="c.folded")}, {PASSED.format(row="n", proof="c.proof")}, n.parent
+  FROM climb c JOIN {{upper}} n ON n.node = c.next
 )
 SELECT key, leaf, claimed, tree, folded, proof FROM climb WHERE next IS NULL
 """
@@ -99,7 +103,7 @@ def _climbed(nodes: DataFrame, level: int, trees: int) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.col("height") - 1), at)
 
     members = F.transform("nodes", lambda n, i: F.struct(n["position"].alias("position"), n["digest"].alias("digest"), siblings(i).alias("siblings")))
-    above = F.ceil(F.col("count") / RUN).cast("long")
+    above = F.ceil(F.col("count") / (1 << STRETCH)).cast("long")
     rows = runs.select("tree", "run", above.alias("count"), F.element_at("levels", -1)[0].alias("parent_digest"), F.explode(members).alias("m"))
     return rows.select(
         _node(F.col("tree"), level, F.col("m.position")).alias("node"), "m.digest", "m.siblings",
@@ -111,19 +115,20 @@ def _built(nodes: DataFrame, largest: int, trees: int) -> tuple[list[DataFrame],
     levels, roots = [], [nodes.where("count = 1").select("tree", "digest")]
     while largest > 1:
         levels.append(saved(_climbed(nodes.where("count > 1"), len(levels), trees), "manifest-level"))
-        first = levels[-1].where(F.col("node.position") % RUN == 0)
+        first = levels[-1].where(F.col("node.position") % (1 << STRETCH) == 0)
         nodes = first.select("tree", F.col("run").alias("position"), F.col("parent_digest").alias("digest"), "count")
         roots.append(nodes.where("count = 1").select("tree", "digest"))
-        largest = -(-largest // RUN)
+        largest = -(-largest >> STRETCH)
     return levels, reduce(DataFrame.unionByName, roots)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The stored tree: its ``leaves``, the linked ``nodes``, the root of each shard's tree, and the ``root`` of all."""
+    """The stored tree: its ``leaves``, the linked rows (``lowest`` for the leaves, ``upper`` above them), each shard's root and the ``root`` of all."""
 
     leaves: DataFrame
-    nodes: DataFrame | None
+    lowest: DataFrame
+    upper: DataFrame
     shard_roots: DataFrame
     root: bytes | None
 
@@ -143,11 +148,12 @@ def build_manifest(rows: DataFrame) -> Manifest:
     levels, shard_roots = _built(leaves, largest, trees)
     shard_roots = saved(shard_roots, "shard-roots")
     top = shard_roots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("position"), "digest", F.lit(trees).cast("long").alias("count"))
-    upper, roots = _built(top, trees, trees)
+    above, roots = _built(top, trees, trees)
     root = roots.first()
-    nodes = [level.select("node", "siblings", "parent") for level in levels + upper]
+    none = _climbed(top, 0, trees).limit(0)
+    lowest, *upper = [level.select("node", "siblings", "parent") for level in (levels or [none]) + above + [none]]
     leaves = leaves.withColumn("next", _next(0, F.col("position"), F.col("count"), trees))
-    return Manifest(leaves, reduce(DataFrame.unionByName, nodes) if nodes else None, shard_roots, root and bytes(root["digest"]))
+    return Manifest(leaves, lowest, reduce(DataFrame.unionByName, upper), shard_roots, root and bytes(root["digest"]))
 
 
 def verify(manifest: Manifest, rows: DataFrame) -> DataFrame:
@@ -167,17 +173,14 @@ def verify(manifest: Manifest, rows: DataFrame) -> DataFrame:
     same = F.col("key").eqNullSafe(F.col("_key"))
     leaves = manifest.leaves.join(present, same & (F.col("digest") == F.col("_digest")), "left").drop("_key").join(least, same, "left")
     leaves = leaves.select("key", F.col("digest").alias("leaf"), F.coalesce("_digest", "_least").alias("claimed"), "tree", "next")
-    if manifest.nodes is None:
-        found = leaves.select("key", "leaf", "claimed", "tree", F.col("claimed").alias("folded"), F.lit(b"").alias("proof"))
-    else:
-        spark = rows.sparkSession
-        limit = spark.conf.get(ROW_LIMIT)
-        # The climb returns every leaf once for each stretch, however many there are.
-        spark.conf.set(ROW_LIMIT, "-1")
-        try:
-            found = saved(spark.sql(CLIMB, leaves=leaves, nodes=manifest.nodes), "proofs")
-        finally:
-            spark.conf.set(ROW_LIMIT, limit)
+    spark = rows.sparkSession
+    limit = spark.conf.get(ROW_LIMIT)
+    # The climb returns every leaf once for each stretch, however many there are.
+    spark.conf.set(ROW_LIMIT, "-1")
+    try:
+        found = saved(spark.sql(CLIMB, leaves=leaves, lowest=manifest.lowest, upper=manifest.upper), "proofs")
+    finally:
+        spark.conf.set(ROW_LIMIT, limit)
     folded = F.when(F.col("claimed").isNotNull(), F.col("folded"))
     return found.join(manifest.shard_roots.withColumnRenamed("digest", "shard_root"), "tree").select(
         "key", "leaf", "shard_root", "proof", folded.alias("folded_root"), F.coalesce(folded == F.lit(manifest.root), F.lit(False)).alias("verified"))

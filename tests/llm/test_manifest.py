@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.llm import manifest as M
 from murmur.llm.manifest import build_manifest, row_digest, verify
 
 
@@ -40,8 +41,10 @@ def plain_manifest(leaves):
 SIZES = {"none": {}, "one row": {"a": 1}, "one shard": {"a": 67}, "lone rows": {None: 1, "a": 1, "b": 1}, "shards": {None: 3, "a": 130, "é": 64, "z": 1, "b": 65}}
 
 
+@pytest.mark.parametrize("stretch", [2, M.STRETCH])
 @pytest.mark.parametrize("sizes", SIZES.values(), ids=SIZES)
-def test_proofs_equal_a_plain_tree(spark, sizes):
+def test_proofs_equal_a_plain_tree(spark, monkeypatch, sizes, stretch):
+    monkeypatch.setattr(M, "STRETCH", stretch)
     rows = [(shard, i * 7 + len(str(shard)), f"text {i}", 5) for shard, n in sizes.items() for i in range(n)]
     rows += [rows[0]] * 2 if len(rows) > 3 else []
     rows += [("a", None, None, 1)] if len(rows) > 3 else []
