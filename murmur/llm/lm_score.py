@@ -16,8 +16,9 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, log, log10
+from math import log, log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ PIECES = "piece_bpe_32k.model"
 WORD_START, TEXT_END = "▁", "</s>"
 # The end of a text as an entry of the word counts; no word holds a line feed.
 END = b"\n"
+# How the numbers of pieces are stored; vocabularies have fewer than 65,536.
+NUMBER = np.dtype("<u2")
 # Most frequent words that every task carries.
 FREQUENT_WORDS = 100_000
 # How often piece probabilities are fitted.
@@ -53,52 +56,106 @@ def read_pieces(tokenizer_dir: str | None = None) -> dict[str, float]:
     return {piece: -log(r + 3) - total for piece, r in ranks.items()}
 
 
-class PieceLattice:
-    """All segmentations of a word into pieces, weighted by the pieces' probabilities."""
+class PieceFinder:
+    """Finds the pieces that words can be put together from; a piece's number is its place in ``pieces``."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+        self.number = {piece: i for i, piece in enumerate(pieces)}
         self.longest = max(len(p) for p in pieces if not p.startswith("<0x"))
 
-    def _edges(self, word: str, end: int) -> list[tuple[int, str, float]]:
-        """Pieces that end at ``end``: where they start, and their log probability."""
-        get = self.pieces.get
-        found = [(i, p, s) for i in range(max(0, end - self.longest), end) if (s := get(p := word[i:end])) is not None]
-        if not found or found[-1][0] != end - 1:
-            letter = word[end - 1]
-            found.append((end - 1, letter, sum(self.pieces[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "surrogatepass"))))
-        return found
-
-    def _forward(self, word: str) -> tuple[list[float], list]:
-        sums, edges = [0.0], []
-        for end in range(1, len(word) + 1):
-            into = self._edges(word, end)
-            terms = [sums[i] + s for i, _, s in into]
-            top = max(terms)
-            sums.append(top if len(terms) == 1 else top + log(sum([exp(t - top) for t in terms])))
-            edges.append(into)
-        return sums, edges
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural-log probability of a word (UTF-8), or of the end of a text, over all segmentations."""
-        if word == END:
-            return self.pieces[TEXT_END]
-        return self._forward(WORD_START + word.decode("utf-8", "replace"))[0][-1]
+    def found(self, word: bytes) -> tuple[bytes, bytes]:
+        """The numbers of the pieces that end at each byte of a word, and how many end there.
 
-    def expected_pieces(self, word: bytes, count: int, into: Counter) -> None:
-        """Add to ``into`` how often each piece occurs in ``count`` words, on average over the segmentations."""
+        The bytes of a letter that is no piece itself are pieces of their own.
+        """
+        get = self.number.get
         if word == END:
-            into[TEXT_END] += count
-            return
+            return np.array([get(TEXT_END)], NUMBER).tobytes(), b"\1"
         text = WORD_START + word.decode("utf-8", "replace")
-        sums, edges = self._forward(text)
-        weight = [0.0] * len(text) + [float(count)]
-        for end in range(len(text), 0, -1):
-            for start, piece, score in edges[end - 1]:
-                share = weight[end] * exp(sums[start] + score - sums[end])
-                weight[start] += share
-                for p in [piece] if piece in self.pieces else [f"<0x{b:02X}>" for b in piece.encode("utf-8", "surrogatepass")]:
-                    into[p] += share
+        numbers, ends = [], bytearray()
+        for end in range(1, len(text) + 1):
+            into = [n for i in range(max(0, end - self.longest), end) if (n := get(text[i:end])) is not None]
+            letter = text[end - 1]
+            size = 1 if letter < "\x80" else len(letter.encode())
+            if letter in self.number:
+                ends.extend(bytes(size - 1))
+            else:
+                *first, last = [get(f"<0x{b:02X}>") for b in letter.encode()]
+                numbers += first
+                ends.extend(b"\1" * len(first))
+                into.append(last)
+            numbers += into
+            ends.append(len(into))
+        return np.array(numbers, NUMBER).tobytes(), bytes(ends)
+
+
+def piece_lengths(pieces: dict[str, float]) -> np.ndarray:
+    return np.array([1 if p == TEXT_END or p.startswith("<0x") else len(p.encode()) for p in pieces])
+
+
+class Lattices:
+    """All segmentations of many words at once, from what a :class:`PieceFinder` found in each of them.
+
+    Every byte border of every word is a node, and every piece an edge between
+    two of them.  Edges are sorted by how far into their word they end, so each
+    step works on the edges of all words that end equally far.
+    """
+
+    def __init__(self, numbers: list[bytes], ends: list[bytes], lengths: np.ndarray):
+        pieces = np.frombuffer(b"".join(numbers), NUMBER)
+        into = np.frombuffer(b"".join(ends), np.uint8)
+        sizes = np.array([len(e) for e in ends])
+        after = np.cumsum(sizes + 1)
+        self.first, self.last = after - sizes - 1, after - 1
+        place = np.arange(len(into)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
+        depth = np.repeat(place, into)
+        order = np.argsort(depth, kind="stable")
+        self.pieces = pieces[order]
+        self.end = np.repeat(np.repeat(self.first, sizes) + place, into)[order]
+        self.start = self.end - lengths[self.pieces]
+        borders = np.flatnonzero(np.diff(depth[order], prepend=0, append=-1))
+        self.steps = [slice(a, b) for a, b in zip(borders[:-1], borders[1:])]
+
+    def forward(self, scores: np.ndarray) -> np.ndarray:
+        """The log probability of reaching each node, by a forward recursion in log space."""
+        sums = np.zeros(self.last[-1] + 1 if len(self.last) else 0)
+        for step in self.steps:
+            terms, end = sums[self.start[step]] + scores[self.pieces[step]], self.end[step]
+            own = np.flatnonzero(np.diff(end, prepend=-1))
+            top = np.maximum.reduceat(terms, own)
+            shares = np.exp(terms - np.repeat(top, np.diff(own, append=len(end))))
+            sums[end[own]] = top + np.log(np.add.reduceat(shares, own))
+        return sums
+
+    def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
+        """The natural-log probability of each word over all its segmentations."""
+        return self.forward(scores)[self.last]
+
+    def expected_pieces(self, scores: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece occurs in the words, each taken ``times``, on average over the segmentations."""
+        sums = self.forward(scores)
+        weight, expected = np.zeros(len(sums)), np.zeros(len(scores))
+        weight[self.last] = times
+        for step in reversed(self.steps):
+            pieces, start, end = self.pieces[step], self.start[step], self.end[step]
+            share = weight[end] * np.exp(sums[start] + scores[pieces] - sums[end])
+            # No two edges between the same nodes end equally far, so each node occurs once.
+            weight[start] += share
+            expected += np.bincount(pieces, share, len(scores))
+        return expected
+
+
+def with_pieces(words: DataFrame, pieces: dict[str, float]) -> DataFrame:
+    """Append ``numbers`` and ``ends``, what a :class:`PieceFinder` finds in each ``word``, to be found once only."""
+
+    @F.arrow_udf("numbers binary, ends binary")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = PieceFinder(pieces)
+        for batch in batches:
+            numbers, ends = zip(*map(finder.found, batch.to_pylist())) if len(batch) else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(numbers, pa.binary()), pa.array(ends, pa.binary())], names=["numbers", "ends"])
+
+    return words.withColumn("_found", found("word")).select(*words.columns, "_found.*")
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -132,42 +189,46 @@ def word_counts(docs: DataFrame, training: str) -> DataFrame:
 
 
 def fit_pieces(words: DataFrame, pieces: dict[str, float], rounds: int = FITTING_ROUNDS) -> dict[str, float]:
-    """Fit the pieces' probabilities to all ``words`` (``word`` and its number ``n``) by expectation and maximisation.
+    """Fit the pieces' probabilities to all ``words`` by expectation and maximisation.
 
-    Tasks add up how often they expect each piece; only the totals are collected.
+    ``words`` has the columns of :func:`with_pieces`, and ``n``, how often each
+    word counts.  Tasks add up how often they expect each piece; only the
+    totals are collected.
     """
+    names, lengths = list(pieces), piece_lengths(pieces)
+    scores = np.array(list(pieces.values()))
     for _ in range(rounds):
-        lattice = PieceLattice(pieces)
-
-        def expect(batches: Iterator[pa.RecordBatch], lattice: PieceLattice = lattice) -> Iterator[pa.RecordBatch]:
-            expected: Counter = Counter()
+        def expect(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
+            expected = np.zeros(len(scores))
             for batch in batches:
-                for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                    lattice.expected_pieces(word, n, expected)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(expected), pa.string()), pa.array(list(expected.values()), pa.float64())], names=["piece", "times"])
-
-        totals = words.select("word", "n").mapInArrow(expect, "piece string, times double").groupBy("piece").agg(F.sum("times").alias("times"))
-        expected = {r["piece"]: r["times"] for r in totals.collect()}
+                if batch.num_rows:
+                    lattices = Lattices(batch["numbers"].to_pylist(), batch["ends"].to_pylist(), lengths)
+                    expected += lattices.expected_pieces(scores, batch["n"].to_numpy())
+            met = np.flatnonzero(expected)
+            yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(expected[met])], names=["piece", "times"])
+
+        totals = words.select("numbers", "ends", "n").mapInArrow(expect, "piece long, times double").groupBy("piece").agg(F.sum("times").alias("times"))
+        expected = np.zeros(len(scores))
+        for row in totals.collect():
+            expected[row["piece"]] = row["times"]
         # Every piece keeps a small share, so that any text can be put together.
-        total = sum(expected.values()) + 0.01 * len(pieces)
-        pieces = {p: log((expected.get(p, 0.0) + 0.01) / total) for p in pieces}
-    return pieces
+        scores = np.log((expected + 0.01) / (expected.sum() + 0.01 * len(scores)))
+    return dict(zip(names, scores.tolist()))
 
 
-def _word_scores(words: Column, counts: Column, pieces: dict[str, float], total: int, distinct: int) -> Column:
-    """log10 probability of each word: its own edge through the lattice and those over pieces."""
+def _word_scores(pieces: dict[str, float], total: int, distinct: int) -> Column:
+    """log10 probability of each word, from ``numbers``, ``ends`` and ``n``: its own edge through the lattice and those over pieces."""
+    lengths, piece_scores = piece_lengths(pieces), np.array(list(pieces.values()))
 
     @F.arrow_udf("double")
-    def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lattice = PieceLattice(pieces)
-        for given, numbers in batches:
-            yield pa.array([
-                log10((n + (distinct + 1) * exp(p)) / (total + distinct + 1)) if n or p > -600 else
-                p / log(10) + log10((distinct + 1) / (total + distinct + 1))
-                for n, p in zip(numbers.to_pylist(), map(lattice.log_probability, given.to_pylist()))], pa.float64())
+    def scored(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for numbers, ends, n in batches:
+            by_pieces = Lattices(numbers.to_pylist(), ends.to_pylist(), lengths).log_probabilities(piece_scores) if len(n) else np.zeros(0)
+            with np.errstate(divide="ignore"):
+                own = np.log(n.to_numpy(zero_copy_only=False).astype(float))
+            yield pa.array((np.logaddexp(own, log(distinct + 1) + by_pieces) - log(total + distinct + 1)) / log(10))
 
-    return scored(words, counts)
+    return scored("numbers", "ends", "n")
 
 
 def score_texts(docs: DataFrame, training: str, pieces: dict[str, float]) -> DataFrame:
@@ -179,11 +240,11 @@ def score_texts(docs: DataFrame, training: str, pieces: dict[str, float]) -> Dat
     pieces and words).  A null text counts as an empty one.  Every row gets a
     row of its own, repeated ids included.
     """
-    counts = saved(word_counts(docs, training), "word-counts")
+    counts = saved(with_pieces(word_counts(docs, training), pieces), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     # Pieces stand in for words not seen, so each different word counts once, however frequent.
-    pieces = fit_pieces(counts.where("n > 0").select("word", F.lit(1).alias("n")), pieces)
-    scores = saved(counts.withColumn("score", _word_scores(F.col("word"), F.col("n"), pieces, total, distinct)), "word-scores")
+    pieces = fit_pieces(counts.where("n > 0").withColumn("n", F.lit(1)), pieces)
+    scores = saved(counts.select("word", "n", _word_scores(pieces, total, distinct).alias("score")), "word-scores")
     top = scores.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     log_total = log10(total + distinct + 1)
     # Sent to each executor once; its size is bounded by FREQUENT_WORDS.
