@@ -112,7 +112,8 @@ def _battery(string: Column) -> Column:
     mean = (size - 1) / 2
     together = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - mean) * (p["b"] - mean))
     tied = 2 * _tail(F.abs(together) / ((size * size - 1) / 12 * F.sqrt(n - 1)))
-    return F.least(F.lit(1.0), 3 * F.least(uneven, broken, tied))
+    # The least of three uniform values is this small or smaller with this chance, which is uniform again.
+    return 1 - F.pow(1 - F.least(uneven, broken, tied, F.lit(1.0)), 3)
 
 
 def _band(length: Column) -> Column:
