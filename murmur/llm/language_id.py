@@ -166,7 +166,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())],
                 names=["lang_pred", "score"])
 
-    return identified(text)
+    # Marked so that Spark doesn't move a filter on the result below the function and run it twice.
+    return identified.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
