@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmur.session import work_path
+from murmur.session import saved
+
+__all__ = ["saved", "table"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
-def saved(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written as a table under the session's shared checkpoint folder and read again.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs no more than its own tasks.
-    """
-    path = work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
