@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from murmur.functions import lemmas as L
 from murmur.functions import text as T
 from murmur.operators import audience as A
+from murmur.operators import phrases as P
 from murmur.operators import records as R
 from murmur.operators import scoring as S
 from murmur.operators import themes as TH
 from murmur.operators import trends as TR
+from murmur.operators import turning_points as TP
 from murmur.operators import vocabulary as VO
 from murmur.plans.common import (
     once_per_record,
@@ -265,3 +267,16 @@ def custom_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = scoring_words(spark, tables_dir)
     pre = preprocessed(spark, tables_dir, keep=[])
     return S.custom_scorer(pre, S.lexicon_sum_scorer(w.lexicon))
+
+
+def score_with_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and label of each distinct record when phrases of the lexicon, such as "not bad", count as one opinion."""
+    rows = records(spark, tables_dir).select(*ID, T.decode_utf8("value").alias("Tweets"))
+    scored_rows = P.score_with_phrases(rows, scoring_words(spark, tables_dir))
+    return once_per_record(scored_rows.select(*ID, "phrases", F.col("Compound").alias("compound"), "PolarityScore"))
+
+
+def sentiment_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the hourly positive share turned, overall and for each noun."""
+    rows = scored_full(spark, tables_dir, keep_lemmas=True)
+    return TP.turning_points(TP.subject_hours(rows, scoring_words(spark, tables_dir).nouns, ID))
