@@ -18,20 +18,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from murmur.llm.storage import table
 
 UNDETERMINED = "und"
 # Labelled documents per language, at most, that the model is fitted on.
 TRAINING_DOCUMENTS = 5_000
-# Words and letter sequences that the model keeps: the most frequent ones.
-KNOWN_WORDS = 100_000
-KNOWN_GRAMS = 50_000
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
 # The words of one text are not independent: beyond this many, more of them add no confidence.
 TELLING_WORDS = 20
-# Words read at a time, and unknown words whose scores a task remembers.
+# Words read at a time, and words whose scores a task remembers.
 WORDS_AT_ONCE = 1 << 16
 REMEMBERED = 100_000
 
@@ -40,10 +38,13 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies of words and letter sequences, a column for each of ``languages``."""
+    """Log frequencies of words and letter sequences, a column for each of ``languages``.
+
+    Words are held as sorted 64-bit hashes, so that tasks have room for all of them.
+    """
 
     languages: list[str]
-    words: list[str]
+    words: np.ndarray
     word_scores: np.ndarray
     grams: list[str]
     gram_scores: np.ndarray
@@ -76,8 +77,8 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
     """Learn from ``text`` and ``lang``; rows that lack either are ignored.
 
     Of each language, a random sample of about ``max_documents`` rows is read.
-    The model holds the most frequent words and letter sequences of the
-    sample, so its size is bounded too.
+    The model holds every word and letter sequence of the sample, which
+    bounds its size too.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
     given = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -88,49 +89,52 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
         F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"n{i}") for i, k in enumerate(languages)
     ]).persist() if languages else None
     tables = {}
-    for kind, keep in (("word", KNOWN_WORDS), ("gram", KNOWN_GRAMS)):
+    for kind in ("word", "gram"):
         if by_item is None:
             tables[kind] = ([], np.zeros((0, 0), dtype=np.float32))
             continue
         columns = [f"n{i}" for i in range(len(languages))]
         own = by_item.where(F.col("kind") == kind)
-        totals = own.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).toPandas().iloc[0]
-        most = sum((F.col(c) for c in columns[1:]), F.col(columns[0]))
-        top = own.orderBy(most.desc(), "item").limit(keep).select("item", *columns).toPandas()
-        tables[kind] = (top["item"].tolist(), _log_frequencies(top[columns], totals))
+        known = own.select("item", *columns).toPandas()
+        tables[kind] = (known["item"].tolist(), _log_frequencies(known[columns], known[columns].sum()))
     if by_item is not None:
         by_item.unpersist()
-    return LanguageModel(languages, *tables["word"], *tables["gram"])
+    words, word_scores = tables["word"]
+    hashes = np.array([xxh3_64_intdigest(word) for word in words], dtype=np.uint64)
+    order = hashes.argsort()
+    return LanguageModel(languages, hashes[order], word_scores[order], *tables["gram"])
 
 
 class WordScorer(dict):
-    """Row numbers, in ``scores``, of the words met so far; unknown words are scored as they come."""
+    """Row numbers, in ``scores``, of the words met so far; each word is scored when it is first met."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.grams = dict(zip(model.grams, model.gram_scores))
-        self.scores = np.zeros((len(model.words) + REMEMBERED + WORDS_AT_ONCE, len(model.languages)), dtype=np.float32)
-        self.scores[:len(model.words)] = model.word_scores
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.update(zip(self.model.words, range(len(self.model.words))))
+        self.grams = dict(zip(model.grams, range(len(model.grams))))
+        self.scores = np.zeros((REMEMBERED + WORDS_AT_ONCE, len(model.languages)), dtype=np.float32)
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        self.scores[row] = 0
-        padded, at = f" {word} ", 0
+        row = self[word] = len(self)
+        known, digest = self.model.words, np.uint64(xxh3_64_intdigest(word))
+        at = known.searchsorted(digest)
+        if at < len(known) and known[at] == digest:
+            self.scores[row] = self.model.word_scores[at]
+        else:
+            self.scores[row] = self.model.gram_scores[self._longest_known(f" {word} ")].sum(axis=0)
+        return row
+
+    def _longest_known(self, padded: str) -> list[int]:
+        """From left to right, the longest known letter sequences that make up a word."""
+        found, at = [], 0
         while at < len(padded):
             for size in range(LONGEST_GRAM, 0, -1):
                 known = self.grams.get(padded[at:at + size])
                 if known is not None:
-                    self.scores[row] += known
+                    found.append(known)
                     break
             at += size
-        self[word] = row
-        return row
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
@@ -140,8 +144,8 @@ class WordScorer(dict):
         words = LETTERS.findall(text.lower())
         total = np.zeros(len(self.model.languages))
         for first in range(0, len(words), WORDS_AT_ONCE):
-            if len(self) > len(self.model.words) + REMEMBERED:
-                self.forget()
+            if len(self) > REMEMBERED:
+                self.clear()
             rows = list(map(self.__getitem__, words[first:first + WORDS_AT_ONCE]))
             total += self.scores[rows].sum(axis=0, dtype=np.float64)
         total *= min(len(words), TELLING_WORDS) / len(words)
@@ -159,9 +163,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def identified(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = WordScorer(model) if model.languages else None
+        scorer = WordScorer(model)
         for batch in texts:
-            found = [scorer.predict(t.as_py()) if scorer else (UNDETERMINED, 0.0) for t in batch]
+            found = [scorer.predict(t.as_py()) if model.languages else (UNDETERMINED, 0.0) for t in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([lang for lang, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())],
                 names=["lang_pred", "score"])

@@ -1,9 +1,12 @@
 """Language identification: held-out accuracy, fallback to letter sequences, odd rows."""
 
 import os
+from collections import Counter
+
+import numpy as np
 
 from murmur.llm import language_id
-from murmur.llm.language_id import document_languages, fit, identify
+from murmur.llm.language_id import SMOOTHING, WordScorer, document_languages, fit, identify
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -40,3 +43,17 @@ def test_no_labelled_rows(spark):
     docs = spark.createDataFrame([("text", None)], "text string, lang string")
     assert docs.select(identify(docs.text, fit(docs))["lang_pred"]).first()[0] == "und"
     assert docs.where("false").select(identify(docs.text, fit(docs))).collect() == []
+
+
+def test_every_word_of_the_sample_is_known_by_its_own_frequency(spark):
+    # Made-up words, more of them than one text would hold.
+    rows = [(" ".join(f"{stem}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}" for i in range(n, n + 50)), lang)
+            for lang, stem in (("xx", "zu"), ("yy", "ke")) for n in range(0, 100, 25)]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"))
+    counts = {lang: Counter(w for text, own in rows if own == lang for w in text.split()) for lang in ("xx", "yy")}
+    different = len(counts["xx"] | counts["yy"])
+    scorer = WordScorer(model)
+    assert len(model.words) == different
+    for word in counts["xx"] | counts["yy"]:
+        expected = [np.log((c[word] + SMOOTHING) / (c.total() + SMOOTHING * different)) for c in counts.values()]
+        assert np.allclose(scorer.scores[scorer[word]], expected, atol=1e-5)
