@@ -76,7 +76,7 @@ def read_kafka_range(
     return check_feed_schema(df)
 
 
-def _stream_path(path: str) -> str:
+def stream_path(path: str) -> str:
     """A file stream source needs a folder or a pattern; a single file becomes a one-file pattern."""
     if os.path.isfile(path) or (not _glob.has_magic(path) and path.endswith(".parquet") and not os.path.isdir(path)):
         return path[:-1] + "[" + path[-1] + "]"
@@ -107,7 +107,7 @@ def stream_feed_table(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return check_feed_schema(reader.parquet(_stream_path(path)))
+    return check_feed_schema(reader.parquet(stream_path(path)))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
