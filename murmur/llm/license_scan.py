@@ -54,6 +54,12 @@ SENTENCES = {
     "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "apache2-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gfdl1.3-title": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "mpl1.1-title": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "cc0-title": "CC0 1.0 Universal",
     "rights-reserved": "All rights reserved.",
 }
 # Sentences that hold a name, as patterns of their normalised form in which any name may stand.
@@ -65,7 +71,11 @@ NAMED = {
     "agpl-free": "[a-z0-9 ]+ is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "cc0-waiver": "to the extent possible under law .+ waived all copyright and related or neighboring rights to .+",
     "rights-reserved": "(copyright|c) .*all rights reserved",
+    "other-grant": ".*(permission .*(is|are) .*granted|hereby grants?|(is|are) permitted|(licensed|released|distributed|available) under|"
+                   "(terms|conditions) of (this|the) .*licen[sc]e|public licen[sc]e).*",
 }
+# Rights granted in words that belong to no known licence.
+OTHER_GRANT = "other-grant"
 # Rules, the more specific first: the sentences that must follow each other, and the licence they mean.
 RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
@@ -98,6 +108,12 @@ RULES = [
     (("cc0-waiver",), "CC0-1.0"),
     (("boost-grant",), "BSL-1.0"),
     (("zlib-grant",), "Zlib"),
+    (("apache2-title",), "Apache-2.0"),
+    (("lgpl3-title",), "LGPL-3.0-only"),
+    (("gfdl1.3-title",), "GFDL-1.3-only"),
+    (("mpl1.1-title",), "MPL-1.1"),
+    (("mpl2-title",), "MPL-2.0"),
+    (("cc0-title",), "CC0-1.0"),
 ]
 # What licences are called in a notice such as "Distributed under the ...".
 NAMES = {
@@ -110,7 +126,10 @@ NAMES = {
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
     "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
     "Artistic-2.0": ["Artistic License 2.0"],
-    "Zlib": ["zlib License"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License Version 1.1", "MPL 1.1"],
+    "MIT-0": ["MIT-0"],
+    "0BSD": ["0BSD"],
+    "Zlib": ["zlib License", "Zlib"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
 }
@@ -129,11 +148,15 @@ SENTENCES |= {f"notice-{licence}": f"Distributed under the {names[0]}." for lice
 RULES += [((f"notice-{licence}",), licence) for licence in NAMES]
 NOTICE = ("^(?:(?:this|the) (?:[a-z0-9]+ ){1,4}(?:is|are) )?(?:licensed|released|distributed|published|available|made available) "
           "under (?:the terms of )?(?:the |an? )?(.+)$")
-# Reported where a text reserves all rights and no licence grants any.
+# The mark of a source file; what follows is the licence's own identifier.
+MARK = "^spdx license identifier (.+)$"
+# A sentence below headings without a full stop is looked for in so many last lines.
+LINES_OF_SENTENCE = 12
+# Reported where a text reserves all rights and nothing in it grants any.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 # Every licence has a sentence with one of these, so a text without them needs no cutting.
 TELLING = ("(?i)licen[sc]e|copyright|redistribut|permission|rights\\s+reserved|public\\s+domain|"
-           "(?:released|distributed|published|available)\\s+under")
+           "(?:released|distributed|published|available)\\s+under|free\\s+software|hereby\\s+grant|permitted|CC0")
 
 
 def normalised(sentence: str) -> str:
@@ -141,7 +164,8 @@ def normalised(sentence: str) -> str:
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    later = F.regexp_replace(F.lower(sentence), r"(?<=gpl-\d\.\d)\+", "-or-later")
+    return F.trim(F.regexp_replace(later, "[^a-z0-9]+", " "))
 
 
 def _lookup(known: dict[str, str], key: Column) -> Column:
@@ -152,20 +176,25 @@ def _known(sentence: Column) -> Column:
     """The identifier of a normalised sentence, by its wording, the licence it names, or its wording around a name."""
     # The first of two sentences that are alike but for punctuation gives the identifier.
     wordings = {normalised(s): name for name, s in reversed(SENTENCES.items())}
-    called = {normalised(name): f"notice-{licence}" for licence, names in NAMES.items() for name in names}
+    called = {normalised(name): f"notice-{licence}" for licence, names in NAMES.items() for name in (licence, *names)}
     named = [F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in NAMED.items()]
-    return F.coalesce(_lookup(wordings, sentence), _lookup(called, F.regexp_extract(sentence, NOTICE, 1)), *named)
+    return F.coalesce(_lookup(wordings, sentence), _lookup(called, F.regexp_extract(sentence, NOTICE, 1)),
+                      _lookup(called, F.regexp_extract(sentence, MARK, 1)), *named)
 
 
 def _identifier(sentence: Column) -> Column:
-    """The known sentence that ``sentence`` is, or that its last line is when the lines before lack a full stop."""
-    return F.coalesce(_known(_normalised(sentence)), _known(_normalised(F.substring_index(sentence, "\n", -1))))
+    """The known sentence that ``sentence`` is, or that its last lines are when those before lack a full stop."""
+    ends = F.array_distinct(F.array(sentence, *[F.substring_index(sentence, "\n", -n) for n in range(LINES_OF_SENTENCE, 0, -1)]))
+    found = F.filter(F.transform(ends, lambda end: _known(_normalised(end))), F.isnotnull)
+    # A grant in other words counts only where no known sentence is found.
+    return F.when(sentence.rlike(TELLING), F.coalesce(F.get(F.array_remove(found, OTHER_GRANT), F.lit(0)), F.get(found, F.lit(0))))
 
 
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences in ``text``, in order; empty for a null text."""
     # The full stops of "v. 2.0" and of "Neither the name of Example Inc. nor" end no sentence.
-    sentences = F.split(text, r"(?<=[.!?;])(?<!\bv\.)\s++(?!nor\b)|(?<=(?:conditions|met|following|restrictions):)\s+|(?<=License at)\s+|\n\s*\n")
+    sentences = F.split(text, r"(?<=[.!?;])(?<!\bv\.)\s++(?!nor\b)|(?<=(?:conditions|met|following|restrictions):)\s+|(?<=License at)\s+|\n\s*\n"
+                        r"|\n(?=[^\n]{0,20}SPDX-License-Identifier:)|(?<=SPDX-License-Identifier:[^\n]{1,80})\n")
     found = F.filter(F.transform(sentences, _identifier), F.isnotnull)
     return F.when(text.rlike(TELLING), found).otherwise(F.array().cast("array<string>"))
 
@@ -175,9 +204,9 @@ def licences(sentences: Column) -> Column:
 
     The sentences of a rule are used up by it, so that a shorter rule does not
     match them again.  ``RESERVED`` stands alone, for a text that reserves all
-    rights and has no licence.
+    rights and grants none.
     """
-    start = F.struct(F.concat(F.lit(" "), F.array_join(sentences, "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
+    start = F.struct(F.concat(F.lit(" "), F.array_join(F.array_remove(sentences, OTHER_GRANT), "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
     rules = F.array(*[F.struct(F.lit(" " + "  ".join(ids) + " ").alias("ids"), F.lit(name).alias("name")) for ids, name in RULES])
 
     def apply(state: Column, rule: Column) -> Column:
@@ -186,7 +215,7 @@ def licences(sentences: Column) -> Column:
             F.array_union(state["found"], F.array(rule["name"])).alias("found"))).otherwise(state)
 
     def finish(state: Column) -> Column:
-        reserved = (F.size(state["found"]) == 0) & F.array_contains(sentences, "rights-reserved")
+        reserved = (F.size(state["found"]) == 0) & F.array_contains(sentences, "rights-reserved") & ~F.array_contains(sentences, OTHER_GRANT)
         return F.when(reserved, F.array(F.lit(RESERVED))).otherwise(state["found"])
 
     return F.when(F.size(sentences) > 0, F.aggregate(rules, start, apply, finish)).otherwise(start["found"])
