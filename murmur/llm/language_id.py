@@ -14,11 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
 from murmur.llm.storage import table
 
@@ -68,9 +67,17 @@ def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "item": list(items), "n": list(items.values())})
 
 
-def _log_frequencies(counts: pd.DataFrame, totals: pd.Series) -> np.ndarray:
-    smoothed = counts.to_numpy(dtype=np.float64) + SMOOTHING
-    return np.log(smoothed / (totals.to_numpy(dtype=np.float64) + SMOOTHING * max(len(counts), 1))).astype(np.float32)
+def _log_frequencies(known: pa.Table, columns: list[str]) -> np.ndarray:
+    smoothed = np.zeros((len(known), len(columns)), dtype=np.float32)
+    for i, column in enumerate(columns):
+        counts = known[column].to_numpy()
+        smoothed[:, i] = np.log((counts + SMOOTHING) / (counts.sum() + SMOOTHING * max(len(counts), 1)))
+    return smoothed
+
+
+def _digest(word: str) -> np.uint64:
+    """The same hash of a word as Spark's xxhash64 gives, without its sign."""
+    return np.uint64(xxh64_intdigest(word, 42))
 
 
 def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -88,21 +95,18 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
     by_item = counts.groupBy("kind", "item").agg(*[
         F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"n{i}") for i, k in enumerate(languages)
     ]).persist() if languages else None
-    tables = {}
-    for kind in ("word", "gram"):
-        if by_item is None:
-            tables[kind] = ([], np.zeros((0, 0), dtype=np.float32))
-            continue
-        columns = [f"n{i}" for i in range(len(languages))]
-        own = by_item.where(F.col("kind") == kind)
-        known = own.select("item", *columns).toPandas()
-        tables[kind] = (known["item"].tolist(), _log_frequencies(known[columns], known[columns].sum()))
-    if by_item is not None:
-        by_item.unpersist()
-    words, word_scores = tables["word"]
-    hashes = np.array([xxh3_64_intdigest(word) for word in words], dtype=np.uint64)
+    if by_item is None:
+        nothing = np.zeros((0, 0), dtype=np.float32)
+        return LanguageModel([], np.zeros(0, dtype=np.uint64), nothing, [], nothing)
+    columns = [f"n{i}" for i in range(len(languages))]
+    # Only the hashes of words are collected, in Arrow form.
+    words = by_item.where("kind = 'word'").select(F.xxhash64("item").alias("item"), *columns).toArrow()
+    grams = by_item.where("kind = 'gram'").select("item", *columns).toArrow()
+    by_item.unpersist()
+    hashes = words["item"].to_numpy().astype(np.uint64)
     order = hashes.argsort()
-    return LanguageModel(languages, hashes[order], word_scores[order], *tables["gram"])
+    return LanguageModel(
+        languages, hashes[order], _log_frequencies(words, columns)[order], grams["item"].to_pylist(), _log_frequencies(grams, columns))
 
 
 class WordScorer(dict):
@@ -116,7 +120,7 @@ class WordScorer(dict):
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
-        known, digest = self.model.words, np.uint64(xxh3_64_intdigest(word))
+        known, digest = self.model.words, _digest(word)
         at = known.searchsorted(digest)
         if at < len(known) and known[at] == digest:
             self.scores[row] = self.model.word_scores[at]
