@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions import lemmas as L
 from murmur.functions import text as T
 from murmur.operators import audience as A
+from murmur.operators import opinions as O
 from murmur.operators import phrases as P
 from murmur.operators import records as R
 from murmur.operators import scoring as S
@@ -280,3 +281,9 @@ def sentiment_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the hourly positive share turned, overall and for each noun."""
     rows = scored_full(spark, tables_dir, keep_lemmas=True)
     return TP.turning_points(TP.subject_hours(rows, scoring_words(spark, tables_dir).nouns, ID))
+
+
+def opinions_by_noun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per noun: how often people praise it and complain about it, by the sentiment words nearest to it."""
+    w = scoring_words(spark, tables_dir)
+    return O.opinions_by_noun(S.add_lemmas(preprocessed(spark, tables_dir), w), w, ID)
