@@ -26,8 +26,9 @@ from murmur.llm.meetings import spanning_parents, whole_units
 from murmur.llm.storage import saved, table
 
 MIN_COSINE = 0.95
-# Vectors, at most, that k-means is fitted on, and cells, at most, that it makes.
+# Vectors, at most, that k-means is fitted on, and the fewest and most cells that it makes.
 SAMPLE_SIZE = 50_000
+FEWEST_CELLS = 2
 MAX_CELLS = 2_000
 # Vectors, at most, that meet in one cosine product, from each side; most cells have no more of their own.
 PART_SIZE = 8192
@@ -61,8 +62,8 @@ def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
                       F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
     sample = vectors.sample(min(1.0, SAMPLE_SIZE / count), seed=7).select(array_to_vector(padded).alias("features"))
     # A quarter of a part is left free, since cells differ in size.
-    cells = min(-(-4 * count // (3 * PART_SIZE)), MAX_CELLS)
-    if cells == 1 or sample.isEmpty():
+    cells = min(max(FEWEST_CELLS, -(-4 * count // (3 * PART_SIZE))), MAX_CELLS, count)
+    if cells < FEWEST_CELLS or sample.isEmpty():
         return np.eye(1, width)
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=7).fit(sample)
     centres = np.array(model.clusterCenters())
