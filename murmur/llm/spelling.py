@@ -6,6 +6,10 @@ such words differ in at most two dimensions.  The dimensions are partitioned,
 and a word's signatures are its vector without any two of the parts, for every
 choice of two: near words agree in one of these at least.  Words meet in an
 equality join on signatures and are then compared letter by letter.
+
+Joins are sort-merge joins on purpose: the compressed files of the words look
+small enough to broadcast when their rows, repeated for every signature, would
+fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -54,7 +58,7 @@ def _classes(words: DataFrame) -> DataFrame:
     words = words.withColumn("letters", F.array_sort(F.split("word", "")))
     words = words.select("word", "n", F.expr(vector).alias("vector"), F.length("word").alias("length"))
     sizes = words.groupBy("vector", "length").agg(F.ceil(F.count("*") / WORDS_AT_ONCE).alias("groups"))
-    words = words.join(sizes, ["vector", "length"]).withColumn("group", F.pmod(F.xxhash64("word"), "groups"))
+    words = words.join(sizes.hint("merge"), ["vector", "length"]).withColumn("group", F.pmod(F.xxhash64("word"), "groups"))
     return words.groupBy("vector", "length", "group").agg(F.collect_list(F.struct("word", "n")).alias("words"))
 
 
@@ -72,7 +76,7 @@ def near_words(words: DataFrame) -> DataFrame:
     order = F.struct("a.vector", "a.length", "a.group") <= F.struct("b.vector", "b.length", "b.group")
     # Vectors that differ in one part or none have several signatures in common; the first of them counts.
     first = (in_i | (F.col("a.i") == 0)) & (in_j | (F.col("a.j") == 1))
-    met = a.join(b, ["i", "j", "kept"]).where(
+    met = a.join(b.hint("merge"), ["i", "j", "kept"]).where(
         order & first & (F.bit_count(differing) <= 2) & (F.abs(F.col("a.length") - F.col("b.length")) <= 1))
     itself = (F.struct("a.vector", "a.length", "a.group") == F.struct("b.vector", "b.length", "b.group")).alias("itself")
     met = met.select("a.words", F.col("b.words").alias("others"), itself)
@@ -92,7 +96,7 @@ def _followed(forms: DataFrame) -> DataFrame:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).where("root <> next")
         if further.isEmpty():
             return roots
-        moved = roots.join(further, "root", "left")
+        moved = roots.join(further.hint("merge"), "root", "left")
         roots = saved(moved.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if roots.where("moved").isEmpty():
             return roots.drop("moved")
@@ -115,9 +119,9 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
         F.struct(F.col("other").alias("word"), F.col("word").alias("form"), F.col("n").alias("form_n"))))
     most = F.min(F.struct((-F.col("form_n")).alias("less"), F.col("form")))
     best = near.select(both.alias("p")).select("p.*").groupBy("word").agg(F.count("*").alias("n_near"), most.alias("most"))
-    found = words.join(best, "word", "left")
+    found = words.join(best.hint("merge"), "word", "left")
     often = -F.col("most.less") >= VARIANT_RATIO * F.col("n")
     forms = saved(found.select(
         "word", F.when(often, F.col("most.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(often, -F.col("most.less")).alias("form_n")), "forms")
-    return forms.join(_followed(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(_followed(forms).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

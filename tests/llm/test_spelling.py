@@ -68,3 +68,10 @@ def test_very_long_text(spark):
     docs = spark.createDataFrame([("letters " * 300_000 + "Lettars\n" * 5,)], "text string")
     assert sorted(map(tuple, S.spelling_variants(docs).collect())) == [
         ("lettars", "letters", "letters", 5, 1, 300_000), ("letters", None, "letters", 300_000, 1, None)]
+
+
+def test_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("letters", 9), ("lettars", 3)], "word string, n long")
+    near = S.near_words(words)
+    assert [r.asDict() for r in near.collect()] == [{"word": "lettars", "n": 3, "other": "letters", "other_n": 9}]
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
