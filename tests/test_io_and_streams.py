@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from murmur.sources import scored_csv as CSV
@@ -142,3 +143,15 @@ def test_command_line_jobs_match_batch_counts(spark, small_tables):
     got = sorted(map(tuple, spark.read.parquet(f"{base}/counts").select("PolarityScore", "window", "count").collect()))
     want = sorted(map(tuple, sentiment.sentiment_counts_end_to_end(spark, small_tables).collect()))
     assert got == want
+
+
+def test_merge_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    written = []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (written.append(path), parquet(self, path, *a, **k))[1])
+    path = str(tmp_path / "table")
+    for value in ("old", "new"):
+        rows = spark.range(0 if value == "old" else 50, 100).select("id", F.lit(value).alias("value"))
+        merge_into(spark, path, rows, ["id"], {"part": F.col("id") % 3})
+    assert written == [path, path]
+    assert {r.id: r.value for r in spark.read.parquet(path).collect()} == {i: "old" if i < 50 else "new" for i in range(100)}
