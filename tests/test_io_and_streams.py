@@ -155,3 +155,19 @@ def test_merge_writes_its_rows_once(spark, tmp_path, monkeypatch):
         merge_into(spark, path, rows, ["id"], {"part": F.col("id") % 3})
     assert written == [path, path]
     assert {r.id: r.value for r in spark.read.parquet(path).collect()} == {i: "old" if i < 50 else "new" for i in range(100)}
+
+
+def test_window_counts_work_out_a_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(n):
+        seen.add(1)
+        return True
+
+    upsert = J.upsert_window_counts(spark, str(tmp_path / "counts"))
+    hours = spark.range(20).select(F.lit("Positive").alias("PolarityScore"), F.timestamp_seconds(F.col("id") * 3600).alias("t"), F.col("id").alias("count"))
+    batch = hours.select("PolarityScore", F.struct(F.col("t").alias("start"), F.col("t").alias("end")).alias("window"), "count").where(counted("count"))
+    for i in (1, 2):
+        upsert(batch, i)
+        assert seen.value == 20 * i
