@@ -113,3 +113,16 @@ def test_decode_keeps_every_row_and_replaces_invalid_bytes(spark):
     want = [(topic, partition, offset, *(None if b is None else b.decode("utf-8", "replace") for b in (key, value)))
             for key, value, topic, partition, offset, _, _ in ROWS]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_offset_ranges_leave_the_records_in_place(spark):
+    recs = spark.createDataFrame([("t", p, o) for p in range(3) for o in range(9)], "topic string, partition int, offset long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a table that Spark estimates to be large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = R.offset_range_filter(recs, R.first_half_ranges(recs))
+        assert found.count() == 12
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
