@@ -39,23 +39,31 @@ def influence(network: DataFrame, followed: float = FOLLOWED, tolerance: float =
     over and over until it no longer changes.  Turning to any handle gives all
     of them the same, whatever that amounts to, so it counts as 1 here and the
     results are scaled to a sum of 1 at the end.  Only handles that are
-    mentioned have a row in the steps, and each step adds up within tasks first.
+    mentioned and mention others pass on what they receive, so the steps follow
+    the links between these alone; one last step follows all links.
     """
     totals = network.groupBy("author").agg(F.sum("n").alias("total"))
     links = saved(network.join(totals, "author").select("author", "handle", (followed * F.col("n") / F.col("total")).alias("share")), "mention-network")
-    received = links.groupBy("handle").agg(F.sum("share").alias("now"), F.lit(0.0).alias("before"))
+    first = links.groupBy("handle").agg(F.sum("share").alias("now"))
+    first = saved(first.join(totals.select(F.col("author").alias("handle")), "handle", "left_semi"), "first-received")
+    passing = first.select("handle")
+    between = saved(links.join(passing, "handle", "left_semi").join(passing.withColumnRenamed("handle", "author"), "author", "left_semi"), "passing-links")
+    received = first.withColumn("before", F.lit(0.0))
     while True:
         for _ in range(STEPS_AT_ONCE):
             # The step before is taken along, to see what the last one changed.
-            met = links.join(received.withColumnRenamed("handle", "author"), "author", "left")
-            received = met.groupBy("handle").agg(*[
-                F.sum(F.col("share") * (1 + F.coalesce(was, F.lit(0.0)))).alias(now)
-                for now, was in (("now", F.col("now")), ("before", F.when(F.col("now").isNotNull(), F.col("before"))))])
+            met = between.join(received.withColumnRenamed("handle", "author"), "author")
+            handed = met.select("handle", (F.col("share") * F.col("now")).alias("now"), (F.col("share") * F.col("before")).alias("before"))
+            received = handed.unionByName(first.withColumn("before", F.col("now"))).groupBy("handle").agg(
+                F.sum("now").alias("now"), F.sum("before").alias("before"))
         received = saved(received, "influence")
         changed, total = received.agg(F.sum(F.abs(F.col("now") - F.col("before"))), F.sum("now")).first()
         # What is still to come is at most a geometric series of the last change.
         if changed is None or changed * followed / (1 - followed) <= tolerance * total:
             break
+    met = links.join(received.select(F.col("handle").alias("author"), "now"), "author", "left")
+    received = saved(met.groupBy("handle").agg(F.sum(F.col("share") * (1 + F.coalesce("now", F.lit(0.0)))).alias("now")), "influence")
+    total = received.agg(F.sum("now")).first()[0]
     mentioned = links.groupBy("handle").agg(F.count("*").alias("mentioned_by"))
     handles = links.select("handle").union(links.select("author")).distinct()
     n_handles = handles.count()

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
+from murmur.operators import influence as I
 from murmur.operators.influence import influence, mention_network
 from murmur.plans import network
 
@@ -62,3 +63,16 @@ def test_repeated_reads_change_nothing(spark, small_tables, tmp_path):
         return {r.handle: (round(r.influence, 10), r.mentioned_by) for r in network.mention_influence(spark, folder).collect()}
 
     assert rows(str(tmp_path)) == rows(small_tables)
+
+
+def test_steps_follow_only_links_that_pass_influence_on(spark, monkeypatch):
+    rows = []
+    saved = I.saved
+    monkeypatch.setattr(I, "saved", lambda df, name: (kept := saved(df, name), rows.append(kept.count()))[0])
+    leaves = [f"h{i}" for i in range(50)]
+    messages = spark.createDataFrame([("a", ["b", *leaves]), ("b", ["a"])], "author string, handles array<string>")
+    found = {r.handle: r.influence for r in influence(mention_network(messages)).collect()}
+    expected = dense_influence({("a", h): 1 for h in ["b", *leaves]} | {("b", "a"): 1})
+    assert all(abs(found[h] - i) < 1e-10 for h, (i, _) in expected.items())
+    # The links, and what all handles receive in the end.
+    assert sum(n > 2 for n in rows) == 2
