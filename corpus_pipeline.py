@@ -60,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each text, and whether they decode to the same text; null for a null text."""
     vocabulary = read_vocabulary()
-    coded = docs.withColumn("token_ids", encode(F.col("text"), vocabulary))
+    # Stored before it is decoded, so that tasks hold the tables for one of the two at a time.
+    coded = saved(docs.withColumn("token_ids", encode(F.col("text"), vocabulary)), "token-ids")
     return coded.select(
         "doc_id", "lang", "source", "n_chars", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         (decode(F.col("token_ids"), vocabulary) == F.col("text")).alias("round_trip"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from murmur.llm.storage import table
+from murmur.llm.storage import saved, table
 
 VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary's byte-level pre-tokenizer splits text into words before merging.
@@ -137,7 +137,8 @@ def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     A null text counts as an empty one.  Other columns are not used.
     """
-    coded = docs.select("doc_id", encode(F.coalesce("text", F.lit("")), vocabulary).alias("ids"))
+    # Stored before it is decoded, so that tasks hold the tables for one of the two at a time.
+    coded = saved(docs.select("doc_id", encode(F.coalesce("text", F.lit("")), vocabulary).alias("ids")), "token-ids")
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))

@@ -49,3 +49,10 @@ def test_run_keeps_clean_documents(spark, data_dir):
     assert 0.75 * given < out.count() <= given
     assert out.where("NOT round_trip").count() == 0
     assert corpus_pipeline.run is run
+
+
+def test_one_function_of_the_vocabulary_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "en", "a", 2, "ab")], "doc_id long, lang string, source string, n_chars long, text string")
+    coded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert coded.first().round_trip
+    assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
