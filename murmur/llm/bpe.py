@@ -29,6 +29,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Words that a task remembers, and the longest word (in characters) worth remembering.
 REMEMBERED = 100_000
 LONGEST_REMEMBERED = 60
+# Texts whose results a task holds before it hands them on; Spark gives it thousands at a time.
+TEXTS_AT_ONCE = 500
 
 
 def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
@@ -103,6 +105,13 @@ class BytePairCoder(dict):
         return b"".join(map(self.token_bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in arrays of at most ``TEXTS_AT_ONCE``."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """The token ids of ``text`` as a binary of little-endian unsigned 32-bit integers.
 
@@ -114,7 +123,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(vocabulary)
-        for batch in texts:
+        for batch in in_parts(texts):
             yield pa.array([None if (t := v.as_py()) is None else coder.encode(t) for v in batch], pa.binary())
 
     return encoded(text)
@@ -126,7 +135,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decoded(given: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(vocabulary)
-        for batch in given:
+        for batch in in_parts(given):
             yield pa.array([None if (i := v.as_py()) is None else coder.decode(i) for v in batch], pa.string())
 
     return decoded(ids)

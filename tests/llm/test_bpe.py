@@ -4,11 +4,12 @@ import os
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from murmur.llm.bpe import VOCABULARY, BytePairCoder, encoded_documents, read_vocabulary
+from murmur.llm.bpe import TEXTS_AT_ONCE, VOCABULARY, BytePairCoder, encoded_documents, in_parts, read_vocabulary
 
 CODER = BytePairCoder(read_vocabulary())
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
@@ -46,3 +47,14 @@ def test_memory_of_words_is_bounded(monkeypatch):
     text = " ".join(f"word{i}" for i in range(50))
     assert coder.decode(coder.encode(text)) == text
     assert len(coder) <= 3
+
+
+def test_tasks_hand_on_results_in_parts(spark):
+    """However many texts a task is given at a time, it holds the results of few."""
+    texts = [f"text {i}" for i in range(2 * TEXTS_AT_ONCE + 1)]
+    parts = list(in_parts(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [len(part) for part in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert [text for part in parts for text in part.to_pylist()] == texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.decoded_sha256 for r in encoded_documents(docs, read_vocabulary()).collect()}
+    assert found == {i: sha256(text.encode()).hexdigest() for i, text in enumerate(texts)}
