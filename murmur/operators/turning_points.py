@@ -30,7 +30,8 @@ def subject_hours(scored: DataFrame, nouns: Iterable[str], row_id: list[str]) ->
     subjects = F.concat(F.array(F.lit(ALL_MESSAGES)), F.coalesce(F.array_distinct(listed("Lemmas", nouns)), F.array()))
     hour = F.floor(F.unix_seconds("Time") / 3600).alias("hour")
     once = scored.select(*row_id, hour, "PolarityScore", subjects.alias("subjects")).distinct()
-    counts = once.select("hour", "PolarityScore", F.explode("subjects").alias("subject")).groupBy("subject", "hour").agg(
+    # Spark checks the array of a plain explode before it scores, which scores each message once more; no array is empty here.
+    counts = once.select("hour", "PolarityScore", F.explode_outer("subjects").alias("subject")).groupBy("subject", "hour").agg(
         F.count("PolarityScore").alias("messages"), F.count(F.when(F.col("PolarityScore") == "Positive", 1)).alias("positive"))
     return counts.where("messages > 0")
 
