@@ -101,8 +101,10 @@ def top_lexicon_words_by_label(scored: DataFrame, lexicon: DataFrame, n: int = 2
     lemma) counts, which are far fewer than tokens; Spark picks the join
     strategy from the sizes it measures at run time.
     """
+    # Spark checks the array of a plain explode before it scores, which scores each message once more.
+    # The null word of a message without lemmas joins no lexicon word.
     occ = (
-        scored.select(LABEL, F.explode(lemmas_col).alias("word"))
+        scored.select(LABEL, F.explode_outer(lemmas_col).alias("word"))
         .groupBy(LABEL, "word")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
