@@ -59,9 +59,9 @@ def vocabulary_lemmas(tokens: DataFrame, lemma_fn, tokens_col: str = "Tokens") -
     Tokens are counted first; the lemma is then computed once per distinct
     token, not once per occurrence.
     """
-    counts = tokens.select(F.explode(tokens_col).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+    # Spark checks the array of a plain explode where the texts are read, which cleans each text once more.
+    words = tokens.select(F.explode_outer(tokens_col).alias("word")).where("word IS NOT NULL")
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     with_lemma = counts.withColumn("lemma", lemma_fn("word"))
     return with_lemma.select("word", "lemma", (F.col("lemma") != F.col("word")).alias("changed"), "occurrences")
 
@@ -72,9 +72,13 @@ def lexicon_lemmas(lemmas_col: str, lexicon_words) -> Column:
 
 
 def lemma_match_counts(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
-    """Per row: ``n`` lemmas and ``m`` lemmas that are lexicon words (rows without lemmas dropped)."""
-    matched = F.size(listed(lemmas_col, lexicon_words))
-    return lemmatized.where(F.col(lemmas_col).isNotNull()).withColumn("n", F.size(lemmas_col)).withColumn("m", matched)
+    """Per row: ``n`` lemmas and ``m`` lemmas that are lexicon words, both null where the lemmas are null.
+
+    Such rows stay, since Spark would move a filter on them below the
+    lemmatizer and lemmatize every text once more.
+    """
+    matched = F.array_size(listed(lemmas_col, lexicon_words))
+    return lemmatized.withColumn("n", F.array_size(lemmas_col)).withColumn("m", matched)
 
 
 def lexicon_coverage(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Lemmas") -> DataFrame:
@@ -83,9 +87,9 @@ def lexicon_coverage(lemmatized: DataFrame, lexicon_words, lemmas_col: str = "Le
 
 
 def coverage_summary(per_message: DataFrame) -> DataFrame:
-    """Totals of :func:`lemma_match_counts` rows."""
+    """Totals of :func:`lemma_match_counts` rows; those with null counts are left out."""
     out = per_message.agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count("n").alias("messages"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("matched_tokens"),
         F.count(F.when(F.col("m") > 0, 1)).alias("matched_messages"),

@@ -8,6 +8,8 @@ from murmur.plans import sentiment
 @pytest.mark.parametrize("plan", [
     sentiment.sentiment_turning_points,
     sentiment.top_lexicon_words_by_label,
+    sentiment.lexicon_coverage,
+    sentiment.vocabulary_lemmas,
 ])
 def test_no_filter_cleans_the_messages_again(spark, small_tables, plan):
     optimized = plan(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
