@@ -9,6 +9,7 @@ from murmur.plans import sentiment
     sentiment.sentiment_turning_points,
     sentiment.top_lexicon_words_by_label,
     sentiment.lexicon_coverage,
+    sentiment.stop_word_label_changes,
     sentiment.vocabulary_lemmas,
 ])
 def test_no_filter_cleans_the_messages_again(spark, small_tables, plan):
