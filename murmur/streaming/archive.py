@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from murmur.operators.trends import utc_day
 from murmur.sources.scored_csv import SCORED_COLUMNS, stream_scored_csv
 
-# Rows, about, of one archive file.
-ROWS_PER_FILE = 5_000_000
+# Rows, about, of one archive file.  A task sorts the rows of a file by day, so they must fit into its memory.
+ROWS_PER_FILE = 1_000_000
 
 
 def archive_scored_csv(
@@ -40,7 +40,7 @@ def archive_scored_csv(
             parts = F.pmod(F.xxhash64("Tweets", "Time"), F.col("files"))
             dealt = rows.join(F.broadcast(sizes), F.col("day").eqNullSafe(F.col("_day"))).repartition("day", parts)
             dealt.select(*SCORED_COLUMNS, "day", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "day", "batch").parquet(archive_path)
+                "day", "batch").parquet(archive_path, compression="zstd")
         finally:
             rows.unpersist()
 
