@@ -16,6 +16,7 @@ from murmur.llm.secret_scan import fit_limits, masked, secret_spans
 from murmur.llm.simhash import near_duplicates
 from murmur.llm.source_mix import mix
 from murmur.llm.storage import saved, table
+from murmur.session import hand_on_fewer_documents
 
 # A text goes when its likeliest language has a lower probability than this.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -28,6 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     When no document has a language to learn from, only texts without letters go.
     """
+    hand_on_fewer_documents(spark)
     model = fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -59,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each text, and whether they decode to the same text; null for a null text."""
+    hand_on_fewer_documents(spark)
     vocabulary = read_vocabulary()
     # Stored before it is decoded, so that tasks hold the tables for one of the two at a time.
     coded = saved(docs.withColumn("token_ids", encode(F.col("text"), vocabulary)), "token-ids")

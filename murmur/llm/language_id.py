@@ -49,22 +49,31 @@ class LanguageModel:
     gram_scores: np.ndarray
 
 
-def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: dict[str, Counter] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+        for lang, text in zip(batch["lang"], batch["text"]):
+            words.setdefault(lang.as_py(), Counter()).update(LETTERS.findall(text.as_py().lower()))
         for lang, found in words.items():
-            grams: Counter = Counter()
-            for word, n in found.items():
-                padded = f" {word} "
-                for size in range(1, LONGEST_GRAM + 1):
-                    for i in range(len(padded) - size + 1):
-                        grams[padded[i:i + size]] += n
-            for kind, items in (("word", found), ("gram", grams)):
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [lang] * len(items), "kind": [kind] * len(items),
-                    "item": list(items), "n": list(items.values())})
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "item": list(found), "n": list(found.values())})
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter sequences of words, with a count for each language as the words have them."""
+    for batch in batches:
+        columns = batch.schema.names[1:]
+        rows: dict[str, int] = {}
+        words, grams = [], []
+        for i, word in enumerate(batch["item"].to_pylist()):
+            padded = f" {word} "
+            found = [rows.setdefault(padded[at:at + size], len(rows))
+                     for size in range(1, LONGEST_GRAM + 1) for at in range(len(padded) - size + 1)]
+            words += [i] * len(found)
+            grams += found
+        counts = [np.zeros(len(rows), dtype=np.int64) for _ in columns]
+        for total, column in zip(counts, columns):
+            np.add.at(total, grams, batch[column].to_numpy()[words])
+        yield pa.RecordBatch.from_pydict({"item": list(rows)} | dict(zip(columns, counts)))
 
 
 def _log_frequencies(known: pa.Table, columns: list[str]) -> np.ndarray:
@@ -91,18 +100,18 @@ def fit(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Languag
     given = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(given)
     sample = labelled.sampleBy("lang", {k: min(1.0, max_documents / n) for k, n in given.items()}, seed=11)
-    counts = sample.where("text IS NOT NULL").mapInArrow(_count_items, "lang string, kind string, item string, n long")
-    by_item = counts.groupBy("kind", "item").agg(*[
-        F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"n{i}") for i, k in enumerate(languages)
-    ]).persist() if languages else None
-    if by_item is None:
+    if not languages:
         nothing = np.zeros((0, 0), dtype=np.float32)
         return LanguageModel([], np.zeros(0, dtype=np.uint64), nothing, [], nothing)
     columns = [f"n{i}" for i in range(len(languages))]
+    counts = sample.where("text IS NOT NULL").mapInArrow(_count_words, "lang string, item string, n long")
+    by_word = counts.groupBy("item").agg(*[
+        F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(c) for c, k in zip(columns, languages)]).persist()
     # Only the hashes of words are collected, in Arrow form.
-    words = by_item.where("kind = 'word'").select(F.xxhash64("item").alias("item"), *columns).toArrow()
-    grams = by_item.where("kind = 'gram'").select("item", *columns).toArrow()
-    by_item.unpersist()
+    words = by_word.select(F.xxhash64("item").alias("item"), *columns).toArrow()
+    # Counted from the different words, so that no task holds the letter sequences of whole texts.
+    grams = by_word.mapInArrow(_count_grams, by_word.schema).groupBy("item").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+    by_word.unpersist()
     hashes = words["item"].to_numpy().astype(np.uint64)
     order = hashes.argsort()
     return LanguageModel(

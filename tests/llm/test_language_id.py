@@ -57,3 +57,15 @@ def test_every_word_of_the_sample_is_known_by_its_own_frequency(spark):
     for word in counts["xx"] | counts["yy"]:
         expected = [np.log((c[word] + SMOOTHING) / (c.total() + SMOOTHING * different)) for c in counts.values()]
         assert np.allclose(scorer.scores[scorer[word]], expected, atol=1e-5)
+
+
+def test_letter_sequences_count_as_often_as_their_words(spark):
+    rows = [("abba abba cab", "xx"), ("bab 12 abba", "yy"), ("cab", "yy")] * 3
+    model = fit(spark.createDataFrame(rows, "text string, lang string"))
+    counts = {lang: Counter(
+        f" {word} "[i:i + size] for text, own in rows if own == lang for word in language_id.LETTERS.findall(text)
+        for size in range(1, 6) for i in range(len(word) + 3 - size)) for lang in ("xx", "yy")}
+    assert sorted(model.grams) == sorted(counts["xx"] | counts["yy"])
+    for gram, scores in zip(model.grams, model.gram_scores):
+        expected = [np.log((c[gram] + SMOOTHING) / (c.total() + SMOOTHING * len(model.grams))) for c in counts.values()]
+        assert np.allclose(scores, expected, atol=1e-5)

@@ -1,6 +1,11 @@
 """Each stage's decisions on rows made for it; the password is made up for the test."""
 
 import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, run
@@ -56,3 +61,16 @@ def test_one_function_of_the_vocabulary_at_a_time(spark):
     coded = corpus_pipeline.encode_tokens(spark, docs, "")
     assert coded.first().round_trip
     assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_languages, corpus_pipeline.encode_tokens])
+def test_python_tasks_hold_a_thousand_documents_at_most(spark, stage):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stage(spark, documents(spark, [(1, "some words", "en", "a1", 10)]), "")
+
+    @F.arrow_udf("int")
+    def together(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([len(batch)] * len(batch), pa.int32())
+
+    assert spark.range(3_000, numPartitions=1).select(F.max(together("id"))).first()[0] == 1_000
